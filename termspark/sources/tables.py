@@ -132,3 +132,45 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+# --- append-only tables ------------------------------------------------------------
+#
+#     {path}/batch-{stamp}/...     one appended batch
+#     {path}/_commits/{stamp}      written after the batch is complete
+#
+# Readers see the union of committed batches; a batch whose writer stopped
+# before committing is ignored.
+
+
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    return [n for n in _list_names(spark, f"{path}/{COMMITS}") if not n.startswith(".")]
+
+
+def appended_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_committed(spark, path))
+
+
+def append_batch(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new batch of an append-only table and commit it."""
+    spark = df.sparkSession
+    stamp = _stamp()
+    batch = f"{path}/batch-{stamp}"
+    try:
+        df.write.mode("errorifexists").parquet(batch)
+    except Exception:
+        storage.remove_own_path(spark, batch)
+        raise
+    marker_tmp = f"{path}/{COMMITS}/.{stamp}.tmp"
+    fs, hmarker = storage._jvm_path(spark, marker_tmp)
+    fs.create(hmarker, False).close()
+    storage.rename_path(spark, marker_tmp, f"{path}/{COMMITS}/{stamp}")
+    return batch
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The union of all committed batches of an append-only table."""
+    batches = [f"{path}/batch-{s}" for s in _committed(spark, path)]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*batches)
