@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspark.operators import ngrams as ops
+from termspark.session import ship_package
 from termspark.sources import storage
 
 HLL_LG_K = 16
@@ -92,6 +93,7 @@ def heavy_hitters(
     with estimate >= report_share*T - T/(counters+1) are reported, so every
     term at or above the share is included.
     """
+    ship_package(weighted.sparkSession)
     summaries = weighted.select("corpus", "term", F.col("weight").cast("long")).mapInPandas(
         _summarize(counters), "corpus string, term string, estimate long"
     )

@@ -58,6 +58,20 @@ def read_table(
     return reader.format(fmt).load(version)
 
 
+def new_version(path: str) -> tuple[str, str]:
+    """A fresh version stamp of a versioned table and the folder to write it to."""
+    stamp = _stamp()
+    return stamp, f"{path}/data-{stamp}"
+
+
+def commit(spark: SparkSession, path: str, stamp: str) -> None:
+    """Make a completely written version the table's current one."""
+    marker_tmp = f"{path}/{COMMITS}/.{stamp}.tmp"
+    fs, hmarker = storage._jvm_path(spark, marker_tmp)
+    fs.create(hmarker, False).close()
+    storage.rename_path(spark, marker_tmp, f"{path}/{COMMITS}/{stamp}")
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -73,8 +87,7 @@ def write_table(
     format (Parquet by default; ``text``, ``json``).
     """
     spark = df.sparkSession
-    stamp = _stamp()
-    version = f"{path}/data-{stamp}"
+    stamp, version = new_version(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -87,10 +100,7 @@ def write_table(
     except Exception:
         storage.remove_own_path(spark, version)
         raise
-    marker_tmp = f"{path}/{COMMITS}/.{stamp}.tmp"
-    fs, hmarker = storage._jvm_path(spark, marker_tmp)
-    fs.create(hmarker, False).close()
-    storage.rename_path(spark, marker_tmp, f"{path}/{COMMITS}/{stamp}")
+    commit(spark, path, stamp)
     return version
 
 
@@ -161,10 +171,7 @@ def append_batch(df: DataFrame, path: str) -> str:
     except Exception:
         storage.remove_own_path(spark, batch)
         raise
-    marker_tmp = f"{path}/{COMMITS}/.{stamp}.tmp"
-    fs, hmarker = storage._jvm_path(spark, marker_tmp)
-    fs.create(hmarker, False).close()
-    storage.rename_path(spark, marker_tmp, f"{path}/{COMMITS}/{stamp}")
+    commit(spark, path, stamp)
     return batch
 
 
