@@ -708,35 +708,41 @@ def case_folded_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- table maintenance ----------------------------------------------------------
 
 
-def stored_ngrams(spark: SparkSession, tables_dir: str) -> str:
-    """Path of this workspace's stored copy of ``ngram_rows``, created from the source if missing."""
-    path = storage.table_path(spark, tables_dir, "ngram_rows")
-    if not tables.table_exists(spark, path):
-        tables.write_table(ngram_rows(spark, tables_dir), path)
-    return path
-
-
 def backfill(ngrams: DataFrame) -> DataFrame:
     """Every row with ``has_tag`` recomputed from its tokens; nothing else changes."""
     return ngrams.select(*[tags.has_tag(F.col("tokens")).alias(c) if c == "has_tag" else F.col(c) for c in ngrams.columns])
 
 
-def backfill_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute the stored has_tag flag of every row and replace the table safely.
+def replace_from(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Commit ``rows`` as the new version of the table at ``path`` and return that version."""
+    return spark.read.parquet(tables.write_table(rows, path))
+
+
+def backfill_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Recompute ``has_tag`` of a stored versioned table in place.
 
     The recomputed rows are written as a complete new version first; the
-    table switches to it only after that write succeeded.
+    table switches to it only after that write succeeded, so a failure
+    leaves the stored table unchanged.
     """
-    path = stored_ngrams(spark, tables_dir)
-    tables.write_table(backfill(tables.read_table(spark, path)), path)
-    return tables.read_table(spark, path)
+    return replace_from(spark, path, backfill(tables.read_table(spark, path)))
+
+
+def deduplicate_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Collapse exact repeated rows of a stored versioned table, replacing it when complete."""
+    return replace_from(spark, path, tables.read_table(spark, path).distinct())
+
+
+def backfill_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the has_tag flag of every n-gram row into a safely replaced table."""
+    path = storage.table_path(spark, tables_dir, "ngram_rows_backfilled")
+    return replace_from(spark, path, backfill(ngram_rows(spark, tables_dir)))
 
 
 def deduplicate_ngram_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collapse exact repeated rows into one; rows of a term that differ anywhere stay."""
-    path = stored_ngrams(spark, tables_dir)
-    tables.write_table(tables.read_table(spark, path).distinct(), path)
-    return tables.read_table(spark, path)
+    path = storage.table_path(spark, tables_dir, "ngram_rows_deduplicated")
+    return replace_from(spark, path, ngram_rows(spark, tables_dir).distinct())
 
 
 def render_shard_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -766,3 +772,51 @@ def publish_view(spark: SparkSession, name: str, source_path: str) -> DataFrame:
 def publish_untagged_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``untagged_ngrams``, a view of rows whose stored flag is false."""
     return publish_view(spark, "untagged_ngrams", f"{tables_dir.rstrip('/')}/ngram_rows.parquet")
+
+
+BACKFILL_TAGS_SQL = f"""
+SELECT corpus, n, term, term_frequency, document_frequency, tokens, NOT ({UNTAGGED_SQL}) AS has_tag, years
+FROM ngram_rows
+"""
+
+DEDUPLICATE_NGRAM_ROWS_SQL = "SELECT DISTINCT * FROM ngram_rows"
+
+RENDER_SHARD_LINES_SQL = """
+SELECT corpus, n, array_to_string(list_concat([term], list_transform(years,
+         lambda y: CAST(y.year AS VARCHAR) || ',' || CAST(y.term_frequency AS VARCHAR) || ','
+                   || CAST(y.document_frequency AS VARCHAR))), chr(9)) AS line
+FROM ngram_rows
+"""
+
+# Untagged n-gram rows (by stored flag) and terms table rows per corpus: a coverage check
+# of the preprocessing step. Valid in Spark SQL and DuckDB alike.
+TERMS_COVERAGE_SQL = """
+SELECT g.corpus, g.untagged_rows, coalesce(p.term_rows, 0) AS term_rows
+FROM (SELECT corpus, COUNT(*) AS untagged_rows FROM ngram_rows WHERE has_tag = false GROUP BY corpus) g
+LEFT JOIN (SELECT corpus, COUNT(*) AS term_rows FROM preprocessed_terms GROUP BY corpus) p
+  ON g.corpus = p.corpus
+"""
+QUERY_TO_TABLE_SQL = TERMS_COVERAGE_SQL
+
+
+def run_statement(
+    spark: SparkSession, statement: str, views: dict[str, DataFrame], destination: str | None = None
+) -> DataFrame:
+    """Run ``statement`` over ``views`` (registered as temporary views); optionally store the result.
+
+    With a ``destination`` the result replaces that table and the stored
+    rows are returned.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    result = spark.sql(statement)
+    if destination is None:
+        return result
+    tables.write_table(result, destination)
+    return tables.read_table(spark, destination)
+
+
+def query_to_table(spark: SparkSession, tables_dir: str, statement: str = TERMS_COVERAGE_SQL) -> DataFrame:
+    """Run a SQL statement over the stored n-gram and terms tables and store its result."""
+    views = {name: storage.load_table(spark, tables_dir, name) for name in ("ngram_rows", "preprocessed_terms")}
+    return run_statement(spark, statement, views, storage.table_path(spark, tables_dir, "query_result"))

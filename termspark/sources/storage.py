@@ -8,6 +8,7 @@ Outputs live under the folder the cluster names in ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,29 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; fails if none is set."""
+    """The shared checkpoint folder of this session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``, or
+    ``setCheckpointDir``); only a single-machine ``local`` session without
+    one gets a fresh folder of its own in the system's temporary directory.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or _LOCAL_ROOTS.get(sc.applicationId)
+        or sc.getCheckpointDir()
+    )
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor shares"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor shares"
+            )
+        root = tempfile.mkdtemp(prefix="termspark-checkpoints-")
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
