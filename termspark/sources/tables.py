@@ -88,6 +88,8 @@ def write_table(
     """
     spark = df.sparkSession
     stamp, version = new_version(path)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -134,10 +136,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     """Replace only the partitions present in ``df``; others stay untouched.
 
     Spark stages the new files and moves each partition into place at job
-    commit, so a failed or repeated run leaves a consistent dataset.
+    commit, so a failed or repeated run leaves a consistent dataset. Rows
+    are rebalanced by the partition columns first, so each partition gets
+    few files while adaptive execution still splits a very large one.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

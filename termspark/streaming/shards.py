@@ -107,6 +107,8 @@ def totals_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
         batch = batch.persist()
         try:
             applied, delivered = ingest.applied_deliveries(batch, table)
+            if delivered.isEmpty():
+                return
             contributions = shard_contributions(applied).select(*[f.name for f in CONTRIBUTIONS.fields])
             markers = ingest.delivery_markers(delivered, CONTRIBUTIONS)
             tables.overwrite_partitions(contributions.unionByName(markers), table, ["shard"])
