@@ -112,6 +112,7 @@ def totals_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
             contributions = shard_contributions(applied).select(*[f.name for f in CONTRIBUTIONS.fields])
             markers = ingest.delivery_markers(delivered, CONTRIBUTIONS)
             tables.overwrite_partitions(contributions.unionByName(markers), table, ["shard"])
+            ingest.record_deliveries(delivered, table)
         finally:
             batch.unpersist()
 
