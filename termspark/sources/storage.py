@@ -77,6 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True if a file-system glob matches at least one path."""
+    fs, hpath = _jvm_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run created itself (staging copies only)."""
     fs, hpath = _jvm_path(spark, path)
