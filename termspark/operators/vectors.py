@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ def assign_ids(df: DataFrame, order_col: str = "term", partitions: int | None =
 
     Rows are range-partitioned and sorted, each gets a local index, and the
     layout is checkpointed to the shared checkpoint folder so that counts
-    and rows come from the same sampled ranges. A per-partition offset
-    table (one row per partition) is then broadcast.
+    and rows come from the same sampled ranges. The per-partition counts
+    (one row per partition) are turned into offsets once and broadcast.
     """
     spark = df.sparkSession
     storage.checkpoint_root(spark)
@@ -47,12 +48,13 @@ def assign_ids(df: DataFrame, order_col: str = "term", partitions: int | None =
         .checkpoint(eager=True)
     )
     counts = laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a global window over it is small by construction.
-    offsets = counts.select(
-        "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    numbered = laid_out.join(F.broadcast(offsets), "_part")
+    # One row per partition (a number we chose), so collecting and broadcasting it is bounded.
+    offsets, running = [], 0
+    for row in sorted(counts.collect(), key=lambda r: r["_part"]):
+        offsets.append((row["_part"], row["_first"], running))
+        running += row["_rows"]
+    table = spark.createDataFrame(offsets, "_part int, _first long, _offset long")
+    numbered = laid_out.join(F.broadcast(table), "_part")
     return numbered.select(
         (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("id"),
         *[F.col(c) for c in df.columns],
@@ -70,7 +72,10 @@ def collapse_copies(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame, D
     Returns ``uniques (uid, features)`` with ``uid`` the smallest id holding
     that vector, ``members (id, uid)`` for every id, and ``first_ids (uid,
     ids)``: the ``k + 1`` smallest ids of each unique, enough to fill any
-    query's hit list from it.
+    query's hit list from it. The three are read by several later steps,
+    so they are persisted (and recomputed from lineage if an executor is
+    lost). The smallest ids come from a row-number limit that runs before
+    the shuffle, so a huge group of copies sends only k + 1 ids per task.
     """
     uniques = vectors.groupBy("features").agg(F.min("id").alias("uid"))
     members = vectors.select("id", "features").join(uniques, "features").select("id", "uid")
@@ -78,7 +83,8 @@ def collapse_copies(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame, D
         F.col("_r") <= k + 1
     )
     first_ids = first.groupBy("uid").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    return uniques.select("uid", "features"), members, first_ids
+    keep = StorageLevel.MEMORY_AND_DISK
+    return uniques.select("uid", "features").persist(keep), members.persist(keep), first_ids.persist(keep)
 
 
 def euclidean(a: Column, b: Column) -> Column:
