@@ -1,9 +1,10 @@
 """Bounded-memory estimates over the n-gram table.
 
-* :func:`approx_distinct_terms`: HyperLogLog sketches (``hll_sketch_agg``)
-  per corpus and order. With ``lg_k = 16`` a sketch stays in its exact
-  coupon mode up to several thousand distinct values and has a relative
-  standard error of about 0.4% beyond.
+* :func:`approx_distinct_terms`: theta sketches (``theta_sketch_agg``) per
+  corpus and order. A sketch keeps the 64-bit hashes of up to 2^lg_k values
+  exactly (exact up to hash collisions, about n^2/2^65), and beyond that
+  estimates with a relative standard error of 1/sqrt(2^lg_k), 0.8% for
+  lg_k = 14. Sketches merge across tasks, so memory per group is bounded.
 * :func:`approx_frequency_quantiles`: Greenwald-Khanna summaries
   (``percentile_approx``); with accuracy A the returned value's rank is
   within N/A of the requested one, and it is a value of the group.
@@ -25,15 +26,15 @@ from termspark.operators import ngrams as ops
 from termspark.session import ship_package
 from termspark.sources import storage
 
-HLL_LG_K = 16
+THETA_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_terms(spark: SparkSession, tables_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_distinct_terms(spark: SparkSession, tables_dir: str, lg_k: int = THETA_LG_K) -> DataFrame:
     """Estimated number of distinct terms per corpus and order."""
     rows = storage.load_table(spark, tables_dir, "ngram_rows")
     return rows.groupBy("corpus", "n").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).cast("long").alias("distinct_terms")
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg("term", lg_k))).cast("long").alias("distinct_terms")
     )
 
 

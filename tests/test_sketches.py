@@ -25,10 +25,19 @@ def test_distinct_estimate_within_bound(spark, sf_mid):
 
 def test_large_distinct_estimate(spark):
     df = spark.range(0, 200_000).select((F.col("id") % 150_000).cast("string").alias("term"), F.lit("c").alias("corpus"), F.lit(1).alias("n"))
-    est = df.groupBy("corpus", "n").agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", sketches.HLL_LG_K)).alias("e")).first()["e"]
+    est = df.groupBy("corpus", "n").agg(F.theta_sketch_estimate(F.theta_sketch_agg("term", sketches.THETA_LG_K)).alias("e")).first()["e"]
     assert abs(est - 150_000) <= 0.05 * 150_000
 
 
+def test_small_groups_are_exact(spark):
+    df = spark.range(0, 20_000).select(
+        (F.col("id") % 997).cast("string").alias("term"), (F.col("id") % 20).cast("string").alias("corpus")
+    )
+    sizes = df.groupBy("corpus").agg(F.theta_sketch_estimate(F.theta_sketch_agg("term", sketches.THETA_LG_K)).alias("e"))
+    exact = df.groupBy("corpus").agg(F.count_distinct("term").alias("x"))
+    assert sizes.join(exact, "corpus").where("e <> x").count() == 0
+
+
 def test_quantile_positions_within_bound(spark, sf_mid):
     got = {(r["corpus"], r["n"]): r for r in sketches.approx_frequency_quantiles(spark, sf_mid).collect()}
     values = defaultdict(list)
