@@ -24,7 +24,7 @@ def classify(spark, lines):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
-def test_reference_lines(spark, n):
+def test_one_to_five_word_lines(spark, n):
     term = " ".join(WORDS[:n])
     (row,) = parse(spark, [f"{term}\t1980,1,1\t1990,2,1"])
     assert row["term"] == term
