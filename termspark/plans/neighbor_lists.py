@@ -45,26 +45,34 @@ def _repeat(df: DataFrame) -> DataFrame:
     )
 
 
-def resolve_lists(lists: DataFrame, dictionary: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    """``(term, hits)`` of lists whose ids are all known, and the rejected rows.
+def _looked_up(lists: DataFrame, dictionary: DataFrame, k: int) -> DataFrame:
+    """Each distinct row with its copy count, unknown-hit count and first ``k`` hit terms.
 
-    Hits keep stored order, up to the first ``k``; a missing score at a
-    position gives a null distance.
+    Hit ids are exploded with their positions, looked up by an equi-join on
+    the id, and folded back per row; the copy count rides along, so no join
+    back on the (array-valued) row content is needed.
     """
     rows = _distinct_rows(lists)
-    positions = rows.select(*ROW, F.posexplode_outer("hit_id").alias("pos", "hid"))
+    positions = rows.select(*ROW, "_copies", F.posexplode_outer("hit_id").alias("pos", "hid"))
     named = positions.join(
         dictionary.select(F.col("id").alias("hid"), F.col("term").alias("hit_term")), "hid", "left"
     )
-    regrouped = named.groupBy(*ROW).agg(
+    return named.groupBy(*ROW).agg(
+        F.first("_copies").alias("_copies"),
         F.count_if(F.col("hid").isNotNull() & F.col("hit_term").isNull()).alias("_unknown_hits"),
         F.array_sort(
-            F.collect_list(
-                F.when(F.col("pos") < k, F.struct("pos", F.col("hit_term").alias("term")))
-            )
+            F.collect_list(F.when(F.col("pos") < k, F.struct("pos", F.col("hit_term").alias("term"))))
         ).alias("_named"),
     )
-    with_query = regrouped.join(rows, ROW).join(
+
+
+def resolve_lists(lists: DataFrame, dictionary: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``(term, hits)`` of lists whose ids are all known, and the rejected rows.
+
+    Hits keep stored order, up to the first ``k``; a missing score at a
+    position gives a null distance.
+    """
+    with_query = _looked_up(lists, dictionary, k).join(
         dictionary.select(F.col("id").alias("term_id"), F.col("term").alias("query_term")), "term_id", "left"
     )
     known = (F.col("_unknown_hits") == 0) & F.col("query_term").isNotNull()
@@ -108,21 +116,11 @@ def _problem(row_unknown_hits: Column, query_known: Column) -> Column:
 
 def neighbor_lists_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lists with a problem, the first that applies, repeated rows repeating."""
-    rows = _distinct_rows(_lists(spark, tables_dir))
-    ids = _dictionary(spark, tables_dir).select("id")
-    hits = rows.select(*ROW, F.explode("hit_id").alias("hid"))
-    unknown = (
-        hits.join(ids.withColumnRenamed("id", "hid"), "hid", "left_anti")
-        .groupBy(*ROW)
-        .agg(F.count(F.lit(1)).alias("_unknown_hits"))
-    )
+    dictionary = _dictionary(spark, tables_dir)
     checked = (
-        rows.join(unknown, ROW, "left")
-        .join(ids.select(F.col("id").alias("term_id"), F.lit(True).alias("_known")), "term_id", "left")
-        .withColumn(
-            "problem",
-            _problem(F.coalesce(F.col("_unknown_hits"), F.lit(0)), F.coalesce(F.col("_known"), F.lit(False))),
-        )
+        _looked_up(_lists(spark, tables_dir), dictionary, 0)
+        .join(dictionary.select(F.col("id").alias("term_id"), F.lit(True).alias("_known")), "term_id", "left")
+        .withColumn("problem", _problem(F.col("_unknown_hits"), F.coalesce(F.col("_known"), F.lit(False))))
     )
     return _repeat(
         checked.where(F.col("problem").isNotNull()).select(
@@ -230,7 +228,14 @@ def connected_components(undirected: DataFrame, max_rounds: int = 64) -> DataFra
         small = small.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
             F.col("u") != F.col("v")
         ).distinct().checkpoint()
-        changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
+        # One job: an edge present on only one side means the round changed the graph.
+        changed = (
+            small.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
+        )
         current = small
         if changed == 0:
             break
