@@ -55,30 +55,29 @@ def approx_frequency_quantiles(
     )
 
 
-def _misra_gries(counts: dict, m: int) -> dict:
+def _misra_gries(counts: pd.Series, m: int) -> pd.Series:
     """Keep at most m counters: subtract the (m+1)-th largest count and drop what reaches zero."""
     if len(counts) <= m:
         return counts
-    cut = sorted(counts.values(), reverse=True)[m]
-    return {k: v - cut for k, v in counts.items() if v > cut}
+    cut = counts.nlargest(m + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
 
 
 def _summarize(m: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[str, dict] = {}
+        summaries: dict[str, pd.Series] = {}
         for batch in batches:
-            grouped = batch.groupby(["corpus", "term"], sort=False)["weight"].sum()
-            for (corpus, term), weight in grouped.items():
-                counters = summaries.setdefault(corpus, {})
-                counters[term] = counters.get(term, 0) + int(weight)
-            for corpus, counters in summaries.items():
-                if len(counters) > 2 * m:
-                    summaries[corpus] = _misra_gries(counters, m)
-        rows = []
+            for corpus, part in batch.groupby("corpus", sort=False):
+                weights = part.groupby("term", sort=False)["weight"].sum()
+                current = summaries.get(corpus)
+                merged = weights if current is None else current.add(weights, fill_value=0)
+                summaries[corpus] = _misra_gries(merged, m) if len(merged) > 2 * m else merged
         for corpus, counters in summaries.items():
-            for term, count in _misra_gries(counters, m).items():
-                rows.append((corpus, term, count))
-        yield pd.DataFrame(rows, columns=["corpus", "term", "estimate"])
+            kept = _misra_gries(counters, m)
+            yield pd.DataFrame(
+                {"corpus": corpus, "term": kept.index.astype(object), "estimate": kept.to_numpy().astype("int64")}
+            )
 
     return summarize
 
