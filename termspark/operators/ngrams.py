@@ -21,15 +21,21 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn("line", line).withColumn("reason", parse.malformed_reason(F.col("line")))
 
 
-def parse_ngrams(lines: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
-    """Parse the valid lines of ``lines`` into n-gram rows; malformed lines are dropped.
+def parse_ngrams(
+    lines: DataFrame, keep: list[str] | None = None, value: str = "value", strict: bool = False
+) -> DataFrame:
+    """Parse the valid lines of ``lines`` into n-gram rows.
 
     ``keep`` names input columns to carry along (such as corpus and n).
-    Pair with :func:`malformed_lines` to set the rejected lines aside.
+    Malformed lines are dropped (pair with :func:`malformed_lines` to set
+    them aside), or with ``strict`` fail the job, naming the line.
     """
     keep = keep or []
     classified = classify_lines(lines, value)
-    parsed = classified.where(F.col("reason").isNull()).select(
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit("malformed shard line ("), F.col("reason"), F.lit("): "), F.col("line")))
+        classified = classified.withColumn("line", F.when(F.col("reason").isNull(), F.col("line")).otherwise(refusal))
+    parsed = classified.where(F.col("reason").isNull() | F.lit(strict)).select(
         *[F.col(c) for c in keep], *parse.parsed_columns(F.col("line"))
     )
     return parsed.select(*[F.col(c) for c in keep], *parse.ngram_columns(F.col("term"), F.col("years")))

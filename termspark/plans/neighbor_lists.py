@@ -66,23 +66,28 @@ def _looked_up(lists: DataFrame, dictionary: DataFrame, k: int) -> DataFrame:
     )
 
 
-def resolve_lists(lists: DataFrame, dictionary: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+def resolve_lists(
+    lists: DataFrame, dictionary: DataFrame, k: int = 10, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """``(term, hits)`` of lists whose ids are all known, and the rejected rows.
 
     Hits keep stored order, up to the first ``k``; a missing score at a
-    position gives a null distance.
+    position gives a null distance. With ``strict`` an unknown id fails the
+    job instead of rejecting the row.
     """
     with_query = _looked_up(lists, dictionary, k).join(
         dictionary.select(F.col("id").alias("term_id"), F.col("term").alias("query_term")), "term_id", "left"
     )
     known = (F.col("_unknown_hits") == 0) & F.col("query_term").isNotNull()
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit("neighbour list with an unknown id, term_id "), F.col("term_id").cast("string")))
+        with_query = with_query.withColumn("query_term", F.when(known, F.col("query_term")).otherwise(refusal))
     hits = F.transform(
         "_named",
         lambda h: F.struct(h["term"].alias("term"), F.get(F.col("hit_score"), h["pos"]).alias("distance")),
     )
-    accepted = _repeat(
-        with_query.where(known).select(F.col("query_term").alias("term"), hits.alias("hits"), "_copies")
-    )
+    kept = with_query if strict else with_query.where(known)
+    accepted = _repeat(kept.select(F.col("query_term").alias("term"), hits.alias("hits"), "_copies"))
     rejected = _repeat(with_query.where(~known).select(*ROW, "_copies"))
     return accepted, rejected
 

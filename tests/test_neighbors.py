@@ -131,3 +131,27 @@ def test_resolve_hits_keeps_order(spark):
     assert got["Fox"] == [("fox", 0.0), ("cat", 5.0)]
     assert got["cat"] == [("Fox", 5.0)]
     assert got["fox"] == []
+
+
+def test_search_for_a_given_set_of_ids(spark):
+    rows = [(i, f"t{i}", [float(x) for x in v]) for i, v in FIXTURE.items()]
+    df = spark.createDataFrame(rows, "id bigint, term string, features array<double>")
+    from termspark.operators.vectors import collapse_copies
+
+    uniques, _, _ = collapse_copies(df, 2)
+    index = ann.build_index(uniques, cell_rows=2, seed=3)
+    wanted = spark.createDataFrame([(1,), (3,)], "id bigint")
+    result, _ = neighbor_rows(df, index, 2, "exact", 1, query_ids=wanted)
+    got = sorted((r["term_id"], r["rank"], r["hit_id"]) for r in result.collect())
+    assert got == [(1, 1, 0), (1, 2, 2), (3, 1, 0), (3, 2, 1)]
+
+
+def test_strict_resolution_fails_on_unknown_ids(spark):
+    from termspark.plans.neighbor_lists import resolve_lists
+
+    lists = spark.createDataFrame([(0, [1, 9], [0.5, 0.7])], "term_id bigint, hit_id array<bigint>, hit_score array<double>")
+    dictionary = spark.createDataFrame([(0, "a"), (1, "b")], "id bigint, term string")
+    accepted, rejected = resolve_lists(lists, dictionary)
+    assert accepted.count() == 0 and rejected.count() == 1
+    with pytest.raises(Exception, match="unknown id"):
+        resolve_lists(lists, dictionary, strict=True)[0].collect()

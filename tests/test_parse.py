@@ -105,3 +105,10 @@ def test_render_then_parse_round_trip(spark, rows):
     )
     for r in parsed:
         assert r["term_frequency"] == sum(y[1] for y in r["years"])
+
+
+def test_strict_parse_names_the_line(spark):
+    df = spark.createDataFrame([("ok\t1,1,1",), ("bad\t1,1",)], "value string")
+    with pytest.raises(Exception, match="malformed shard line"):
+        ops.parse_ngrams(df, strict=True).collect()
+    assert len(ops.parse_ngrams(df.limit(1), strict=True).collect()) == 1
