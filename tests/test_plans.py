@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from termspark.operators import ngrams as ops
 from termspark.plans import reports, terms
