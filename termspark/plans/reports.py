@@ -113,16 +113,28 @@ GROUP BY e.corpus, e.term, e.year
 
 
 def relative_frequency_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each untagged word's yearly share of all word occurrences in its corpus."""
+    """Each untagged word's yearly share of all word occurrences in its corpus.
+
+    One aggregation by (corpus, year, term, untagged) feeds both the
+    numerator and the per-year denominator, so the table is scanned and
+    shuffled once; the denominator re-aggregates that smaller result.
+    """
     words = ngram_rows(spark, tables_dir).where(F.col("n") == 1)
     elements = _years(
         words.withColumn("untagged", tags.untagged(F.col("tokens"))), "corpus", "term", "untagged"
     )
-    denominator = elements.groupBy("corpus", "year").agg(F.sum("term_frequency").alias("total"))
+    per_term = elements.groupBy("corpus", "year", "term", "untagged").agg(
+        F.sum("term_frequency").alias("term_frequency")
+    )
+    denominator = per_term.groupBy("corpus", "year").agg(F.sum("term_frequency").alias("total"))
+    # A conditional sum rather than a filter keeps both branches on the same shuffled aggregate.
     numerator = (
-        elements.where("untagged")
-        .groupBy("corpus", "term", "year")
-        .agg(F.sum("term_frequency").alias("term_frequency"))
+        per_term.groupBy("corpus", "term", "year")
+        .agg(
+            F.sum(F.when(F.col("untagged"), F.col("term_frequency"))).alias("term_frequency"),
+            F.count_if("untagged").alias("_untagged_rows"),
+        )
+        .where(F.col("_untagged_rows") > 0)
     )
     return numerator.join(denominator, ["corpus", "year"]).select(
         "corpus",
@@ -456,28 +468,33 @@ WHERE bi.f > 0 AND ux.f > 0 AND uy.f > 0
 
 
 def bigram_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score word pairs by pointwise mutual information from stored word and pair counts."""
-    rows = ngram_rows(spark, tables_dir).where(F.col("n").isin(1, 2))
-    totals = rows.groupBy("corpus").agg(
-        F.sum(F.when(F.col("n") == 1, F.col("term_frequency"))).alias("n1"),
-        F.sum(F.when(F.col("n") == 2, F.col("term_frequency"))).alias("n2"),
-    )
-    words = (
-        rows.where(F.col("n") == 1)
-        .groupBy("corpus", F.col("term").alias("w"))
-        .agg(F.sum("term_frequency").alias("f"))
-        .where(F.col("f") > 0)
-    )
-    x_counts = words.select("corpus", F.col("w").alias("x"), F.col("f").alias("fx"))
-    y_counts = words.select("corpus", F.col("w").alias("y"), F.col("f").alias("fy"))
-    pairs = (
-        _untagged(rows.where((F.col("n") == 2) & (F.size("tokens") == 2)))
-        .select("corpus", F.col("tokens")[0].alias("x"), F.col("tokens")[1].alias("y"), "term_frequency")
-        .where((F.col("x") != "") & (F.col("y") != ""))
-        .groupBy("corpus", "x", "y")
-        .agg(F.sum("term_frequency").alias("fxy"))
-        .where(F.col("fxy") > 0)
-    )
+    """Score word pairs by pointwise mutual information from stored word and pair counts.
+
+    Word totals per (corpus, term) also give N1 by a second, small
+    aggregation; pair totals are grouped with an ``eligible`` flag so the
+    same aggregate gives N2 over all bigram rows. Each order is scanned once.
+    """
+    rows = ngram_rows(spark, tables_dir)
+    words = rows.where(F.col("n") == 1).groupBy("corpus", F.col("term").alias("w")).agg(
+        F.sum("term_frequency").alias("f")
+    )
+    n1 = words.groupBy("corpus").agg(F.sum("f").alias("n1"))
+    bigrams = rows.where(F.col("n") == 2)
+    x, y = F.get(F.col("tokens"), 0), F.get(F.col("tokens"), 1)
+    eligible = (F.size("tokens") == 2) & tags.untagged(F.col("tokens")) & (x != "") & (y != "")
+    pairs_all = bigrams.select(
+        "corpus",
+        eligible.alias("eligible"),
+        F.when(eligible, x).alias("x"),
+        F.when(eligible, y).alias("y"),
+        "term_frequency",
+    ).groupBy("corpus", "eligible", "x", "y").agg(F.sum("term_frequency").alias("fxy"))
+    n2 = pairs_all.groupBy("corpus").agg(F.sum("fxy").alias("n2"))
+    totals = n1.join(n2, "corpus")
+    positive = words.where(F.col("f") > 0)
+    x_counts = positive.select("corpus", F.col("w").alias("x"), F.col("f").alias("fx"))
+    y_counts = positive.select("corpus", F.col("w").alias("y"), F.col("f").alias("fy"))
+    pairs = pairs_all.where(F.col("eligible") & (F.col("fxy") > 0)).drop("eligible")
     scored = pairs.join(x_counts, ["corpus", "x"]).join(y_counts, ["corpus", "y"]).join(totals, "corpus")
 
     def share(count: str, total: str) -> Column:
