@@ -41,7 +41,7 @@ CONTRIBUTIONS = T.StructType(
 )
 
 
-def read_deliveries(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str, files_per_batch: int = 100) -> DataFrame:
     """A stream of shard lines from the Parquet files at ``source`` (a folder or a glob)."""
     return (
         spark.readStream.schema(schemas.SHARD_LINES)
@@ -101,18 +101,27 @@ def shard_contributions(applied: DataFrame) -> DataFrame:
 
 
 def totals_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep each shard's latest contribution to the yearly totals in ``table``."""
+    """Keep each shard's latest contribution to the yearly totals in ``table``.
+
+    Contributions of applied deliveries are appended as committed batches
+    and the table's delivery log commits last; only contributions of the
+    deliveries in the log count, so a redelivery retracts the shard's old
+    contribution and a rerun after a stop counts nothing twice.
+    """
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
+            spark = batch.sparkSession
             applied, delivered = ingest.applied_deliveries(batch, table)
-            if delivered.isEmpty():
-                return
-            contributions = shard_contributions(applied).select(*[f.name for f in CONTRIBUTIONS.fields])
-            markers = ingest.delivery_markers(delivered, CONTRIBUTIONS)
-            tables.overwrite_partitions(contributions.unionByName(markers), table, ["shard"])
-            ingest.record_deliveries(delivered, table)
+            delivered = delivered.persist()
+            try:
+                if not delivered.isEmpty():
+                    contributions = shard_contributions(applied).select(*[f.name for f in CONTRIBUTIONS.fields])
+                    tables.append_batch(contributions, table)
+                    ingest.record_deliveries(spark, delivered, table)
+            finally:
+                delivered.unpersist()
         finally:
             batch.unpersist()
 
@@ -121,8 +130,11 @@ def totals_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """(corpus, n, year) totals: the sum of every shard's current contribution."""
-    stored = spark.read.schema(CONTRIBUTIONS).parquet(table).where(F.col("year").isNotNull())
-    return stored.groupBy("corpus", "n", "year").agg(
+    appended = tables.read_appended(spark, table, CONTRIBUTIONS)
+    current = ingest.visible(spark, appended, table).dropDuplicates(
+        ["shard", "loaded_at", "corpus", "n", "year"]
+    )
+    return current.groupBy("corpus", "n", "year").agg(
         F.sum("term_frequency").alias("term_frequency"),
         F.sum("document_frequency").alias("document_frequency"),
     )
