@@ -154,3 +154,13 @@ def test_strict_resolution_fails_on_unknown_ids(spark):
     assert accepted.count() == 0 and rejected.count() == 1
     with pytest.raises(Exception, match="unknown id"):
         resolve_lists(lists, dictionary, strict=True)[0].collect()
+
+
+def test_changed_vectors_are_not_searched_with_a_stale_index(spark):
+    from termspark.operators.vectors import collapse_copies
+
+    one = spark.createDataFrame([(i, f"t{i}", [float(i), 0.0]) for i in range(6)], "id bigint, term string, features array<double>")
+    two = spark.createDataFrame([(i, f"t{i}", [float(i), 1.0]) for i in range(6)], "id bigint, term string, features array<double>")
+    first = ann.fingerprint(collapse_copies(one, 2)[0])
+    assert first == ann.fingerprint(collapse_copies(one.repartition(3), 2)[0])
+    assert first != ann.fingerprint(collapse_copies(two, 2)[0])
