@@ -320,7 +320,7 @@ def next_word_candidates(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     pairs = rows.select(
         "corpus",
         F.array_join(F.slice("tokens", 1, F.col("n") - 1), " ").alias("prefix"),
-        F.element_at("tokens", F.col("n")).alias("next_word"),
+        F.get(F.col("tokens"), F.col("n") - 1).alias("next_word"),
         "term_frequency",
     )
     summed = pairs.groupBy("corpus", "prefix", "next_word").agg(F.sum("term_frequency").alias("term_frequency"))
@@ -431,7 +431,7 @@ FROM g
 
 def pos_tagged_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split tagged words into word and part of speech; each word's frequency by part of speech."""
-    token = F.element_at("tokens", 1)
+    token = F.get(F.col("tokens"), 0)
     words = ngram_rows(spark, tables_dir).where(
         (F.col("n") == 1) & (F.size("tokens") == 1) & token.rlike(POS_TAGS_REGEX)
     )
