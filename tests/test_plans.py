@@ -30,3 +30,28 @@ def test_terms_table_has_no_shuffle_and_pushes_the_filter(spark, sf_small):
 def test_top_k_limits_before_the_shuffle(spark, sf_small):
     plan = plan_of(reports.top_terms_per_year(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_search_never_forms_a_cartesian_product(spark):
+    from termspark.operators import ann
+    from termspark.operators.vectors import collapse_copies
+    from termspark.plans.similarity import neighbor_rows
+
+    rows = [(i, f"t{i}", [float(i % 7), float(i % 3)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, term string, features array<double>")
+    index = ann.build_index(collapse_copies(df, 3)[0], cell_rows=8)
+    for mode in ("approximate", "exact"):
+        result, _ = neighbor_rows(df, index, 3, mode, 2)
+        result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_numbering_uses_no_single_partition_step(spark):
+    from termspark.operators.vectors import assign_ids
+
+    df = spark.range(0, 500).selectExpr("cast(id * 7919 % 500 as string) as term")
+    numbered = assign_ids(df, "term", partitions=4)
+    numbered.collect()
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan and "Window" not in plan
