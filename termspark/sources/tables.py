@@ -132,57 +132,21 @@ def write_range_partitioned(
     return write_table(laid_out, path, partition_by=[bucket])
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df``; others stay untouched.
 
     Spark stages the new files and moves each partition into place at job
-    commit, so a failed or repeated run leaves a consistent dataset. Rows
-    are rebalanced by the partition columns first, so each partition gets
-    few files while adaptive execution still splits a very large one.
+    commit, so a failed or repeated run leaves a consistent dataset. With
+    ``rebalance`` rows are first shuffled by the partition columns, so each
+    partition gets few files (adaptive execution still splits a very large
+    one); input already clustered by those columns, such as one shard file
+    per corpus and order, can skip that shuffle.
     """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-# --- append-only tables ------------------------------------------------------------
-#
-#     {path}/batch-{stamp}/...     one appended batch
-#     {path}/_commits/{stamp}      written after the batch is complete
-#
-# Readers see the union of committed batches; a batch whose writer stopped
-# before committing is ignored.
-
-
-def _committed(spark: SparkSession, path: str) -> list[str]:
-    return [n for n in _list_names(spark, f"{path}/{COMMITS}") if not n.startswith(".")]
-
-
-def appended_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_committed(spark, path))
-
-
-def append_batch(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new batch of an append-only table and commit it."""
-    spark = df.sparkSession
-    stamp = _stamp()
-    batch = f"{path}/batch-{stamp}"
-    try:
-        df.write.mode("errorifexists").parquet(batch)
-    except Exception:
-        storage.remove_own_path(spark, batch)
-        raise
-    commit(spark, path, stamp)
-    return batch
-
-
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The union of all committed batches of an append-only table."""
-    batches = [f"{path}/batch-{s}" for s in _committed(spark, path)]
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*batches)
