@@ -164,3 +164,21 @@ def test_changed_vectors_are_not_searched_with_a_stale_index(spark):
     first = ann.fingerprint(collapse_copies(one, 2)[0])
     assert first == ann.fingerprint(collapse_copies(one.repartition(3), 2)[0])
     assert first != ann.fingerprint(collapse_copies(two, 2)[0])
+
+
+def test_vectors_of_unequal_length_fail(spark):
+    from termspark.operators.vectors import collapse_copies
+
+    df = spark.createDataFrame([(0, "a", [0.0, 1.0]), (1, "b", [1.0, 2.0, 3.0])], "id bigint, term string, features array<double>")
+    with pytest.raises(ValueError, match="differ in length"):
+        ann.build_index(collapse_copies(df, 2)[0])
+
+
+def test_unknown_query_id_fails(spark):
+    from termspark.operators.vectors import collapse_copies
+
+    rows = [(i, f"t{i}", [float(x) for x in v]) for i, v in FIXTURE.items()]
+    df = spark.createDataFrame(rows, "id bigint, term string, features array<double>")
+    index = ann.build_index(collapse_copies(df, 2)[0], cell_rows=2)
+    with pytest.raises(ValueError, match="not a vector id"):
+        neighbor_rows(df, index, 2, "exact", 1, query_ids=spark.createDataFrame([(77,)], "id bigint"))
