@@ -67,33 +67,37 @@ def union_tables(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), tables)
 
 
-def _require(value: Column, what: str, context: Column) -> Column:
-    return F.when(value.isNull(), F.raise_error(F.concat(F.lit(f"required field {what} is null: "), context))).otherwise(value)
+def _require(value: Column, what: str, context: Column, only: Column) -> Column:
+    refusal = F.raise_error(F.concat(F.lit(f"required field {what} is null: "), context))
+    return F.when(only & value.isNull(), refusal).otherwise(value)
 
 
-def conform_ngrams(df: DataFrame, context: str = "term") -> DataFrame:
+def conform_ngrams(df: DataFrame, context: str = "term", only: Column | None = None) -> DataFrame:
     """Hold rows to the declared n-gram schema: field order, types and required values.
 
     A null in a required field (also inside ``years``) fails the job,
-    naming the row's ``context`` column.
+    naming the row's ``context`` column. With ``only``, rows where it is
+    false pass unchecked (such as quarantined lines sharing the frame).
     """
+    only = F.lit(True) if only is None else only
     ctx = F.coalesce(F.col(context).cast("string"), F.lit("<null>"))
-    years = F.transform(
+    checked_years = F.transform(
         F.col("years").cast(T.ArrayType(schemas.YEAR_NULLABLE)),
         lambda y: F.struct(
-            _require(y["year"], "years.year", ctx).alias("year"),
-            _require(y["term_frequency"], "years.term_frequency", ctx).alias("term_frequency"),
-            _require(y["document_frequency"], "years.document_frequency", ctx).alias("document_frequency"),
+            _require(y["year"], "years.year", ctx, only).alias("year"),
+            _require(y["term_frequency"], "years.term_frequency", ctx, only).alias("term_frequency"),
+            _require(y["document_frequency"], "years.document_frequency", ctx, only).alias("document_frequency"),
         ),
     )
+    years = F.when(only, checked_years).otherwise(F.col("years").cast(T.ArrayType(schemas.YEAR_NULLABLE)))
     extra = [c for c in df.columns if c not in {f.name for f in schemas.NGRAM.fields}]
     return df.select(
         *[F.col(c) for c in extra],
-        _require(F.col("term").cast("string"), "term", ctx).alias("term"),
-        _require(F.col("term_frequency").cast("long"), "term_frequency", ctx).alias("term_frequency"),
-        _require(F.col("document_frequency").cast("long"), "document_frequency", ctx).alias("document_frequency"),
+        _require(F.col("term").cast("string"), "term", ctx, only).alias("term"),
+        _require(F.col("term_frequency").cast("long"), "term_frequency", ctx, only).alias("term_frequency"),
+        _require(F.col("document_frequency").cast("long"), "document_frequency", ctx, only).alias("document_frequency"),
         F.col("tokens").cast(T.ArrayType(T.StringType())).alias("tokens"),
-        _require(F.col("has_tag").cast("boolean"), "has_tag", ctx).alias("has_tag"),
+        _require(F.col("has_tag").cast("boolean"), "has_tag", ctx, only).alias("has_tag"),
         years.alias("years"),
     )
 
