@@ -63,13 +63,13 @@ def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], Non
         raise query.exception()
 
 
-def ingest_stream(stream: DataFrame, table: str, quarantine_table: str, checkpoint: str) -> None:
-    """Upsert every delivery of the stream into the shard-keyed n-gram table."""
+def ingest_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Upsert every delivery of the stream into the shard-keyed n-gram table (quarantine included)."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            ingest.upsert_deliveries(batch, table, quarantine_table)
+            ingest.upsert_deliveries(batch, table)
         finally:
             batch.unpersist()
 
@@ -82,7 +82,6 @@ def stream_ingest_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_stream(
         read_deliveries(spark, f"{tables_dir.rstrip('/')}/shard_lines*.parquet"),
         table,
-        storage.table_path(spark, tables_dir, "stream/shard_quarantine"),
         storage.table_path(spark, tables_dir, "stream/_checkpoints/shard_ngrams"),
     )
     return ingest.read_shard_table(spark, table)
