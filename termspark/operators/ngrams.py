@@ -76,20 +76,20 @@ def conform_ngrams(df: DataFrame, context: str = "term", only: Column | None = N
     """Hold rows to the declared n-gram schema: field order, types and required values.
 
     A null in a required field (also inside ``years``) fails the job,
-    naming the row's ``context`` column. With ``only``, rows where it is
-    false pass unchecked (such as quarantined lines sharing the frame).
+    naming the field and the row's ``context`` column. With ``only``, rows
+    where it is false pass unchecked (such as quarantined lines sharing the
+    frame). The years are checked by one scan of the array; the message
+    naming the first offending field is built only when a check fails.
     """
     only = F.lit(True) if only is None else only
     ctx = F.coalesce(F.col(context).cast("string"), F.lit("<null>"))
-    checked_years = F.transform(
-        F.col("years").cast(T.ArrayType(schemas.YEAR_NULLABLE)),
-        lambda y: F.struct(
-            _require(y["year"], "years.year", ctx, only).alias("year"),
-            _require(y["term_frequency"], "years.term_frequency", ctx, only).alias("term_frequency"),
-            _require(y["document_frequency"], "years.document_frequency", ctx, only).alias("document_frequency"),
-        ),
+    years = F.col("years").cast(T.ArrayType(schemas.YEAR_NULLABLE))
+    broken_year = F.exists(
+        years,
+        lambda y: y.isNull() | y["year"].isNull() | y["term_frequency"].isNull() | y["document_frequency"].isNull(),
     )
-    years = F.when(only, checked_years).otherwise(F.col("years").cast(T.ArrayType(schemas.YEAR_NULLABLE)))
+    refusal = F.raise_error(F.concat(F.lit("required field "), first_violation(df), F.lit(" is null: "), ctx))
+    checked_years = F.when(only & broken_year, refusal).otherwise(years)
     extra = [c for c in df.columns if c not in {f.name for f in schemas.NGRAM.fields}]
     return df.select(
         *[F.col(c) for c in extra],
@@ -98,7 +98,7 @@ def conform_ngrams(df: DataFrame, context: str = "term", only: Column | None = N
         _require(F.col("document_frequency").cast("long"), "document_frequency", ctx, only).alias("document_frequency"),
         F.col("tokens").cast(T.ArrayType(T.StringType())).alias("tokens"),
         _require(F.col("has_tag").cast("boolean"), "has_tag", ctx, only).alias("has_tag"),
-        years.alias("years"),
+        checked_years.alias("years"),
     )
 
 

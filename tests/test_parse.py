@@ -112,3 +112,18 @@ def test_strict_parse_names_the_line(spark):
     with pytest.raises(Exception, match="malformed shard line"):
         ops.parse_ngrams(df, strict=True).collect()
     assert len(ops.parse_ngrams(df.limit(1), strict=True).collect()) == 1
+
+
+def test_schema_check_names_the_missing_field(spark):
+    schema = (
+        "term string, term_frequency bigint, document_frequency bigint, tokens array<string>, has_tag boolean, "
+        "years array<struct<year:bigint,term_frequency:bigint,document_frequency:bigint>>"
+    )
+    good = spark.createDataFrame([("a", 1, 1, ["a"], False, [(1990, 1, 1)])], schema)
+    assert ops.conform_ngrams(good).count() == 1
+    bad_year = spark.createDataFrame([("a", 1, 1, ["a"], False, [(1990, None, 1)])], schema)
+    with pytest.raises(Exception, match="years.term_frequency is null: a"):
+        ops.conform_ngrams(bad_year).collect()
+    bad_flag = spark.createDataFrame([("b", 1, 1, ["b"], None, [])], schema)
+    with pytest.raises(Exception, match="has_tag is null: b"):
+        ops.conform_ngrams(bad_flag).collect()
