@@ -66,6 +66,11 @@ def numbered_vectors(terms: DataFrame, embeddings: DataFrame) -> DataFrame:
     return assign_ids(term_vectors(terms, embeddings), "term").select("id", "term", "features")
 
 
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """``(uid, features)``: each distinct vector once, ``uid`` the smallest id holding it."""
+    return vectors.groupBy("features").agg(F.min("id").alias("uid")).select("uid", "features")
+
+
 def collapse_copies(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fold identical vectors.
 
