@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspark import schemas
+from termspark.operators import components
 from termspark.sources import jsonl, storage, tables
 
 ROW = ["term_id", "hit_id", "hit_score"]
@@ -200,61 +201,10 @@ WHERE f.a < f.b
 """
 
 
-def connected_components(undirected: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, component)`` with component the smallest id reachable, for every node on an edge.
-
-    Alternates the large-star and small-star operations of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", SoCC 2014) on the edge
-    list until it stops changing; each component then is a star around its
-    smallest node. Every round is a few shuffles of the edge list, and the
-    edge list is checkpointed to the shared folder to cut the lineage.
-    """
-    storage.checkpoint_root(undirected.sparkSession)
-    current = undirected.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
-        F.col("u") != F.col("v")
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (
-            both.where(F.col("v") > F.col("u"))
-            .join(smallest, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        )
-        large = large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
-            F.col("u") != F.col("v")
-        ).distinct()
-        both = large.unionByName(large.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lower = both.where(F.col("v") < F.col("u"))
-        smallest_lower = lower.groupBy("u").agg(F.min("v").alias("m"))
-        small = lower.join(smallest_lower, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            smallest_lower.select(F.col("u"), F.col("m").alias("v"))
-        )
-        small = small.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
-            F.col("u") != F.col("v")
-        ).distinct().checkpoint()
-        # One job: an edge present on only one side means the round changed the graph.
-        changed = (
-            small.withColumn("_new", F.lit(True))
-            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .limit(1)
-            .count()
-        )
-        current = small
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    centers = current.select(F.col("u").alias("id"), F.col("u").alias("component")).distinct()
-    leaves = current.select(F.col("v").alias("id"), F.col("u").alias("component"))
-    return centers.unionByName(leaves).groupBy("id").agg(F.min("component").alias("component"))
-
-
 def neighbor_components(spark: SparkSession, tables_dir: str, max_distance: float = 0.6) -> DataFrame:
     """Connected components of the graph of neighbour links with distance <= ``max_distance``."""
     e = edges(_lists(spark, tables_dir)).where(F.col("distance") <= max_distance)
-    labels = connected_components(e.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    labels = components.connected_components(e.select(F.col("a").alias("u"), F.col("b").alias("v")))
     labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("id", "component", "size")

@@ -67,9 +67,15 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{warehouse_root(spark)}/{dataset_key(tables_dir)}/{name}"
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Like ``checkpoint()``, this cuts the lineage and survives lost executors;
+    as Parquet it is compact, and later steps read only the columns they use.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
