@@ -86,6 +86,10 @@ class Chunk:
         ends = np.flatnonzero(within & (gap[2:] | cut[1:])) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def count(self, flags: np.ndarray) -> np.ndarray:
+        """How many of each text's bytes are flagged."""
+        return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[self.offsets])
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span."""
         up, down = _powers.upto(len(self.data) + 1)
@@ -134,3 +138,17 @@ def hash_of(text: str) -> int:
     """The hash that :meth:`Chunk.hashes` gives a word."""
     chunk = next(chunks(pa.array([text])))
     return int(chunk.hashes(np.array([0]), np.array([len(chunk.data)]))[0])
+
+
+def lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+    """An Arrow list per text: ``values`` from each text's begin to the next."""
+    return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(values))
+
+
+def batch(like: pa.RecordBatch, chunk: Chunk, columns: dict[str, object]) -> pa.RecordBatch:
+    """Output rows for a chunk: all input columns but the last (the text), then ``columns``."""
+    kept = [c.slice(chunk.first, len(chunk)) for c in like.columns[:-1]]
+    return pa.RecordBatch.from_arrays(
+        [*kept, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values())],
+        [*like.schema.names[:-1], *columns],
+    )
