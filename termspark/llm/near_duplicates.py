@@ -218,7 +218,7 @@ def _blocks(df: DataFrame, key: str, blocks: str) -> DataFrame:
         .withColumn("j", F.greatest(own, "_other"))
         .drop("_other", blocks)
         .repartition(key, "i", "j")
-        .sortWithinPartitions(key, "i", "j")
+        .sortWithinPartitions(key, "i", "j", "node")
     )
 
 
