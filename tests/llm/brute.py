@@ -42,3 +42,17 @@ def license_places(text: str | None) -> tuple[int, list[tuple[int, str]]]:
         if words[i : i + len(phrase.split())] == phrase.split()
     ]
     return len(words), sorted(places)
+
+
+ASSIGNED = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""", re.I | re.A
+)
+
+
+def secret_spans(text: str | None) -> list[tuple[int, int, str, int]]:
+    """(start, order of kind, kind, end) of every base span."""
+    text = text or ""
+    found = [(m.start(), 0, "assign", m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(found)
