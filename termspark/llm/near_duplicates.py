@@ -35,7 +35,7 @@ SIGNATURE_BYTES = 128
 #: Signature similarity at which a leader stands for a node, and at which a node joins a leader's group.
 COVERED, ATTACHED = 0.75, 0.5
 #: Shingles compared in one block, and nodes of a band compared in one block.
-BLOCK_SHINGLES, BLOCK_NODES = 1 << 18, 1 << 11
+BLOCK_SHINGLES, BLOCK_NODES = 1 << 17, 1 << 11
 
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(1, 2**64, HASHES, dtype=U64) | U64(1)
@@ -117,13 +117,16 @@ def _attach(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         signatures = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(-1, SIGNATURE_BYTES)
         u, v = [], []
         first = np.repeat(begins[:-1], np.diff(begins))
-        rest = np.arange(len(frame))
+        rest, root = np.arange(len(frame)), np.arange(len(frame))
         while len(rest):
             leader = first[rest]
             alike = (signatures[rest] == signatures[leader]).mean(1)
-            tied = (alike >= ATTACHED) & (rest != leader)
+            # Nodes that are tied already, through an earlier leader, need no second edge.
+            tied = (alike >= ATTACHED) & (root[rest] != root[leader])
             u.append(nodes[leader[tied]])
             v.append(nodes[rest[tied]])
+            alone = tied & (root[rest] == rest)
+            root[rest[alone]] = root[leader[alone]]
             rest = rest[(alike < COVERED) & (rest != leader)]
             # Each band's first node without a leader leads its next turn.
             _, starts = np.unique(first[rest], return_index=True)
