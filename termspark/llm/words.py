@@ -8,7 +8,8 @@ cut, and memory is bounded by the chunk size or the longest text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,11 +91,16 @@ class Chunk:
         """How many of each text's bytes are flagged."""
         return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[self.offsets])
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each byte span."""
+    @functools.cached_property
+    def _sums(self) -> tuple[np.ndarray, np.ndarray]:
         up, down = _powers.upto(len(self.data) + 1)
         total = np.zeros(len(self.data) + 1, U64)
         np.cumsum(_BYTE[self.data] * up[:-1], out=total[1:])
+        return total, down
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each byte span."""
+        total, down = self._sums
         return mix((total[ends] - total[starts]) * down[starts])
 
 
@@ -152,3 +158,29 @@ def batch(like: pa.RecordBatch, chunk: Chunk, columns: dict[str, object]) -> pa.
         [*kept, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values())],
         [*like.schema.names[:-1], *columns],
     )
+
+
+class Memo:
+    """Remembers a row of numbers for each distinct byte span, computing only those not met before.
+
+    It starts anew beyond ``limit`` spans, so its memory is bounded.
+    """
+
+    def __init__(self, compute: Callable[[Chunk, np.ndarray, np.ndarray], np.ndarray], limit: int = 1_500_000) -> None:
+        self.compute, self.limit = compute, limit
+        self.keys, self.rows = np.empty(0, U64), None
+
+    def get(self, chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        names, example, which = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
+        if len(self.keys) > self.limit:
+            self.keys, self.rows = np.empty(0, U64), None
+        at = np.searchsorted(self.keys, names)
+        new = np.ones(len(names), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != names[inside]
+        if new.any() or self.rows is None:
+            rows = self.compute(chunk, starts[example[new]], ends[example[new]])
+            self.rows = rows if self.rows is None else np.insert(self.rows, at[new], rows, axis=0)
+            self.keys = np.insert(self.keys, at[new], names[new])
+            at = np.searchsorted(self.keys, names)
+        return self.rows[at][which]
