@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from termspark import session
 from termspark.llm import pieces, words
@@ -30,7 +31,7 @@ from termspark.sources import storage
 TURN, SLICE = 256, 1 << 20
 
 
-def _tokenize(definition: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(definition: str, end: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Token ids of each document, and how many tokens of its source came before it in the same task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +43,7 @@ def _tokenize(definition: str, end: int) -> Callable[[Iterator[pa.RecordBatch]],
                 at = table.find(chunk, starts, ends)
                 before = np.concatenate([[0], np.cumsum(table.counts[at])])
                 take = np.repeat(table.begins[at] - before[:-1], table.counts[at]) + np.arange(before[-1])
-                ids = np.insert(table.ids[take], before[first[1:]], end).astype("<u4")
+                ids = np.insert(table.ids[take], before[first[1:]], end).astype(f"<u{width}")
                 counts = np.diff(before[first]) + 1
                 begins = np.concatenate([[0], np.cumsum(counts)])
                 place = np.empty(len(chunk), np.int64)
@@ -51,7 +52,7 @@ def _tokenize(definition: str, end: int) -> Callable[[Iterator[pa.RecordBatch]],
                     place[d] = placed[source]
                     placed[source] += n
                 binary = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(chunk), [None, pa.py_buffer(begins * 4), pa.py_buffer(ids)]
+                    pa.large_binary(), len(chunk), [None, pa.py_buffer(begins * width), pa.py_buffer(ids)]
                 )
                 yield words.batch(
                     rows, chunk, {"place": place, "doc_tokens": counts, "ids": binary.cast(pa.binary())}
@@ -60,16 +61,16 @@ def _tokenize(definition: str, end: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _pack(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _pack(length: int, width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, begins in whole_groups(frames, ["slice"]):
             for a, b in zip(begins[:-1], begins[1:]):
-                yield _pack_slice(frame.iloc[a:b], length)
+                yield _pack_slice(frame.iloc[a:b], length, width)
 
     return run
 
 
-def _pack_slice(parts: pd.DataFrame, length: int) -> pd.DataFrame:
+def _pack_slice(parts: pd.DataFrame, length: int, width: int) -> pd.DataFrame:
     """Lay out the parts of documents of one slice, which come queue by queue."""
     sizes = parts["size"].to_numpy()
     part_begins = np.cumsum(sizes) - sizes
@@ -102,8 +103,8 @@ def _pack_slice(parts: pd.DataFrame, length: int) -> pd.DataFrame:
     sizes = np.add.reduceat(sizes, np.flatnonzero(new))
     cuts, part, position = cuts[new], part[new], position[new]
 
-    data = b"".join(parts["ids"])
-    crc = [zlib.crc32(data[4 * x : 4 * (x + n)]) for x, n in zip(cuts.tolist(), sizes.tolist())]
+    data = np.frombuffer(b"".join(parts["ids"]), f"<u{width}").astype("<u4")
+    crc = [zlib.crc32(data[x : x + n]) for x, n in zip(cuts.tolist(), sizes.tolist())]
     chosen = parts.iloc[part]
     return pd.DataFrame(
         {
@@ -156,17 +157,19 @@ def pack(
         F.col(text_column).alias("text"),
     )
     kind = texts.schema["doc_id"].dataType.simpleString()
+    # Ids are kept in two bytes where the vocabulary allows it.
+    width = 2 if max(Tokenizer.from_str(definition).get_vocab_size(), end) < 1 << 16 else 4
     tokens = storage.stored(
         texts.mapInArrow(
-            _tokenize(definition, end),
+            _tokenize(definition, end, width),
             f"doc_id {kind}, source string, task int, place long, doc_tokens long, ids binary",
         ),
         "tokens",
     )
 
     tasks = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
-    earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = tasks.select("source", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    before = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = tasks.select("source", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     queues = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("queued"))
     wanted = F.lit(None).cast("double")
     if shares:
@@ -176,12 +179,13 @@ def pack(
     per_slice = SLICE * F.coalesce(wanted, F.col("queued") / F.lit(total))
     queues = queues.select("source", per_slice.alias("per_slice"))
     queues = queues.withColumn("unit", TURN * F.greatest(F.lit(1), F.floor(F.col("per_slice") / TURN)))
+    # These tables are small. Stored, their size is known, and Spark sends them to the tokens instead of moving those.
+    queues = storage.stored(tasks.join(queues, "source"), "queues")
 
     phase = F.pmod(F.xxhash64("source"), F.lit(1000)) / 1000
     first, last = F.col("first"), F.col("first") + F.col("doc_tokens")
     parts = (
-        tokens.join(tasks, ["source", "task"])
-        .join(queues, "source")
+        tokens.join(queues, ["source", "task"])
         .withColumn("first", F.col("earlier") + F.col("place"))
         .withColumn("k", F.explode(F.sequence(F.floor(first / F.col("unit")), F.floor((last - 1) / F.col("unit")))))
         .withColumn("from", F.greatest(first, F.col("k") * F.col("unit")))
@@ -190,18 +194,20 @@ def pack(
         .withColumn("slice", F.floor((F.col("k") + phase) * F.col("unit") / F.col("per_slice")))
     )
     slices = parts.groupBy("slice").agg(F.sum("size").alias("n"))
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select("slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = storage.stored(
+        slices.select("slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin")), "slices"
+    )
     return (
         parts.join(slices, "slice")
         .select(
             "doc_id", "source", "slice", "begin", "from", "size", "skipped", "doc_tokens",
-            F.expr("substring(ids, cast(4 * skipped + 1 as int), cast(4 * size as int))").alias("ids"),
+            F.expr(f"substring(ids, cast({width} * skipped + 1 as int), cast({width} * size as int))").alias("ids"),
         )
         .repartition("slice")
         .sortWithinPartitions("slice", "source", "from")
         .mapInPandas(
-            _pack(length),
+            _pack(length, width),
             f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
             " source string",
         )
