@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from termspark import session
 from termspark.llm import words
+from termspark.llm.frequencies import document_frequencies, numbers
 from termspark.sources import storage
 
 #: Phrases that decide on their own, and the label of each.
@@ -62,23 +63,7 @@ class Vocabulary:
     def read(self, chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray]:
         """The number of every word in a chunk, -1 for others, and each text's first word."""
         starts, ends, first = chunk.words(words.ALPHANUMERIC)
-        hashes = chunk.hashes(starts, ends)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1), first
-
-
-def _frequencies(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, size = np.zeros(len(vocabulary.hashes), np.int64), len(vocabulary.hashes)
-        for rows in batches:
-            for chunk in words.chunks(rows.column(0), lower=True):
-                numbers, first = vocabulary.read(chunk)
-                at = np.flatnonzero(numbers >= 0)
-                owner = np.searchsorted(first, at, "right") - 1
-                counts += np.bincount(np.unique(owner * size + numbers[at]) % size, minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(counts)], ["word", "documents"])
-
-    return run
+        return numbers(chunk.hashes(starts, ends), self.hashes), first
 
 
 def _starts(numbers: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -101,15 +86,15 @@ def _scan(
                 postings.setdefault(word, []).append((t, place))
     phrases = [(label, vocabulary.numbers(phrase)) for phrase, label in BASE.items()]
 
-    def notices(numbers: np.ndarray) -> dict[str, float]:
+    def notices(text: np.ndarray) -> dict[str, float]:
         """Labels of the templates found in one text, with the share of their words that match."""
         proposed = set()
-        for at in np.flatnonzero(np.isin(numbers, list(postings))).tolist():
-            proposed.update((t, at - place) for t, place in postings[int(numbers[at])])
+        for at in np.flatnonzero(np.isin(text, list(postings))).tolist():
+            proposed.update((t, at - place) for t, place in postings[int(text[at])])
         found: dict[str, float] = {}
         for t, begin in proposed:
             label, template, key = templates[t]
-            part = numbers[max(begin, 0) : max(begin + len(template), 0)]
+            part = text[max(begin, 0) : max(begin + len(template), 0)]
             if len(_starts(part, key)):
                 wanted = template[max(-begin, 0) :][: len(part)]
                 share = float((part == wanted).sum() / len(template))
@@ -120,20 +105,20 @@ def _scan(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for chunk in words.chunks(rows.column(rows.num_columns - 1), lower=True):
-                numbers, first = vocabulary.read(chunk)
+                found, first = vocabulary.read(chunk)
                 places: dict[int, list[tuple[str, int]]] = {}
                 for label, phrase in phrases:
-                    at = _starts(numbers, phrase)
+                    at = _starts(found, phrase)
                     owner = np.searchsorted(first, at, "right") - 1
                     inside = at + len(phrase) <= first[owner + 1]
                     for d, p in zip(owner[inside].tolist(), (at - first[owner])[inside].tolist()):
                         places.setdefault(d, []).append((label, p))
-                anchored = np.flatnonzero(np.isin(numbers, list(postings)))
+                anchored = np.flatnonzero(np.isin(found, list(postings)))
                 out = []
                 candidates = set(np.unique(np.searchsorted(first, anchored, "right") - 1).tolist())
                 for d in range(len(chunk)):
                     base = places.get(d, [])
-                    found = notices(numbers[first[d] : first[d + 1]]) if d in candidates else {}
+                    notice = notices(found[first[d] : first[d + 1]]) if d in candidates else {}
                     labels = {label for label, _ in base}
                     out.append(
                         (
@@ -141,8 +126,8 @@ def _scan(
                             min((p for _, p in base), default=None),
                             max((p for _, p in base), default=None),
                             ",".join(sorted(labels)),
-                            ",".join(sorted(labels | set(found))),
-                            1.0 if base else max(found.values(), default=0.0),
+                            ",".join(sorted(labels | set(notice))),
+                            1.0 if base else max(notice.values(), default=0.0),
                         )
                     )
                 n_base, low, high, base_labels, labels, score = zip(*out)
@@ -190,15 +175,7 @@ def find_licenses(
     session.ship_package(docs.sparkSession)
     vocabulary = Vocabulary(templates)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    counted = (
-        texts.select("text")
-        .mapInArrow(_frequencies(vocabulary), "word long, documents long")
-        .groupBy("word")
-        .agg(F.sum("documents").alias("documents"))
-    )
-    documents = np.zeros(len(vocabulary.hashes), np.int64)
-    for row in counted.collect():  # one row per template word
-        documents[row["word"]] = row["documents"]
+    documents = document_frequencies(texts.select("text"), vocabulary.hashes)
     schema = (
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words long, n_base long, first_word long,"
         " last_word long, base_labels string, labels string, score double"
