@@ -210,8 +210,8 @@ def near_duplicates(
     text with fewer than ``width`` words has one shingle, the whole sequence.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links, itself included)
-    and ``kept`` (the document has that id).
+    ``component_id`` (the smallest id reachable over links, itself included),
+    ``kept`` (the document has that id) and ``text_key`` (hash of the text).
 
     Texts that are null, empty or blank have no shingles and are linked with
     nothing. Repeated rows get one result each, all alike. Rows with equal
@@ -224,7 +224,7 @@ def near_duplicates(
     session.ship_package(spark)
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
-        F.xxhash64(F.col(text_column)).alias("text_key"),
+        F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("text_key"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     digest = storage.stored(
@@ -275,10 +275,16 @@ def near_duplicates(
     named = nodes.select("node", "smallest").join(named, "node", "left")
     named = named.select("node", F.coalesce("least", "smallest").alias("component_id"))
     return (
-        digest.select("doc_id", "n_shingles", "node")
+        digest.select("doc_id", "n_shingles", "node", "text_key")
         .join(named, "node", "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select(
+            "doc_id",
+            "n_shingles",
+            "component_id",
+            F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+            "text_key",
+        )
     )
 
 
