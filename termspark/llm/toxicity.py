@@ -186,7 +186,8 @@ def score_toxicity(
         return texts.select("doc_id", F.lit(0.0).alias("score"))
     share = F.when(F.col("label") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= share * 1_000_003)
-    sample = picked.join(texts, "doc_id").where("text IS NOT NULL").select("doc_id", "label", "text").toArrow()
+    # At most a few thousand ids: sent to the texts, which then stay in place.
+    sample = texts.join(F.broadcast(picked), "doc_id").where("text IS NOT NULL").select("doc_id", "label", "text").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
     if len(pc.unique(sample["label"])) < 2:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
