@@ -6,8 +6,6 @@ at both ends and collapses runs of U+0020, in that order.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,10 +38,3 @@ def sanitize(
 def rstrip_space(text: Column) -> Column:
     """Remove trailing white space (as :data:`STRIP_CHARS`) on the right only."""
     return F.rtrim(text, F.lit(STRIP_CHARS))
-
-
-def sanitize_py(term: str, filters: str = DEFAULT_FILTERS, replace: str = "", lower: bool = True) -> str:
-    """Plain-Python statement of :func:`sanitize`, used to check it."""
-    text = term.lower() if lower else term
-    text = text.translate(str.maketrans({c: replace for c in filters}))
-    return re.sub(" +", " ", text.strip(STRIP_CHARS))

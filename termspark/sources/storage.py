@@ -106,17 +106,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    A table stored as one file with one row group scans in a single task;
-    spreading it lets row-heavy work (parsing, classification) use every
-    core. Large inputs already scan in many partitions and pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

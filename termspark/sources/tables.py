@@ -169,13 +169,14 @@ def appended_exists(spark: SparkSession, path: str) -> bool:
     return bool(_committed(spark, path))
 
 
-def append_batch(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new batch of an append-only table and commit it."""
-    spark = df.sparkSession
+def append_batch(parts: dict[str, DataFrame], path: str) -> str:
+    """Write a new batch of an append-only table, one subfolder per part, and commit all parts at once."""
+    spark = next(iter(parts.values())).sparkSession
     stamp = _stamp()
     batch = f"{path}/batch-{stamp}"
     try:
-        df.write.mode("errorifexists").parquet(batch)
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{batch}/{name}")
     except Exception:
         storage.remove_own_path(spark, batch)
         raise
@@ -183,9 +184,9 @@ def append_batch(df: DataFrame, path: str) -> str:
     return batch
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The union of all committed batches of an append-only table."""
-    batches = [f"{path}/batch-{s}" for s in _committed(spark, path)]
+def read_appended(spark: SparkSession, path: str, schema: T.StructType, part: str = "rows") -> DataFrame:
+    """The union of one part of all committed batches of an append-only table."""
+    batches = [f"{path}/batch-{s}/{part}" for s in _committed(spark, path)]
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*batches)

@@ -1,18 +1,15 @@
 """Streaming ingest of shard deliveries.
 
-Shard lines arrive as files in a landing folder (one or more deliveries per
-file). Each micro-batch is applied with ``foreachBatch`` as an upsert keyed
-by shard: a shard's latest delivery replaces everything stored for it, and
-an older delivery arriving late is ignored. Writes replace whole shard
-partitions, so re-running a batch after a failure gives the same state;
-the stream's checkpoint in the shared folder records which files were
-applied, so a restart resumes where it stopped without loss or double
-counting.
-
-* :func:`stream_ingest_shards` maintains the shard-keyed n-gram table.
-* :func:`stream_corpus_year_totals` maintains each shard's contribution to
-  the (corpus, n, year) totals; the totals are the sum over shards, so a
-  redelivery retracts the shard's old contribution by replacing it.
+Shard lines arrive as files in a landing folder; a delivery may come in many
+files and over several micro-batches. Each micro-batch appends the lines that
+the stored table lacks (:func:`termspark.plans.ingest.new_lines`) and commits
+as a whole, so running a batch again after a failure changes nothing. The
+stream's checkpoint in the shared folder records which files were applied.
+
+* :func:`stream_ingest_shards` maintains the n-gram table of all shards.
+* :func:`stream_corpus_year_totals` maintains what every delivery contributes
+  to the (corpus, n, year) totals; only latest deliveries count, so a new one
+  retracts its shard's old contribution.
 """
 
 from __future__ import annotations
@@ -26,7 +23,7 @@ from pyspark.sql import types as T
 from termspark import schemas
 from termspark.operators import ngrams as ops
 from termspark.plans import ingest
-from termspark.sources import storage, tables
+from termspark.sources import shards, storage, tables
 
 CONTRIBUTIONS = T.StructType(
     [
@@ -64,7 +61,7 @@ def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], Non
 
 
 def ingest_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Upsert every delivery of the stream into the shard-keyed n-gram table (quarantine included)."""
+    """Upsert every delivery of the stream into the n-gram table of all shards (quarantine included)."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -77,7 +74,7 @@ def ingest_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def stream_ingest_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest shard lines as a stream into the shard-keyed n-gram table; restarts resume."""
+    """Ingest shard lines as a stream into the n-gram table of all shards; restarts resume."""
     table = storage.table_path(spark, tables_dir, "stream/shard_ngrams")
     ingest_stream(
         read_deliveries(spark, f"{tables_dir.rstrip('/')}/shard_lines*.parquet"),
@@ -100,27 +97,20 @@ def shard_contributions(applied: DataFrame) -> DataFrame:
 
 
 def totals_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep each shard's latest contribution to the yearly totals in ``table``.
-
-    Contributions of applied deliveries are appended as committed batches
-    and the table's delivery log commits last; only contributions of the
-    deliveries in the log count, so a redelivery retracts the shard's old
-    contribution and a rerun after a stop counts nothing twice.
-    """
+    """Append what each micro-batch adds to the yearly totals, with the numbers of the lines it counted."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            spark = batch.sparkSession
-            applied, delivered = ingest.applied_deliveries(batch, table)
-            delivered = delivered.persist()
-            try:
-                if not delivered.isEmpty():
-                    contributions = shard_contributions(applied).select(*[f.name for f in CONTRIBUTIONS.fields])
-                    tables.append_batch(contributions, table)
-                    ingest.record_deliveries(spark, delivered, table)
-            finally:
-                delivered.unpersist()
+            found = ingest.new_lines(batch, table)
+            if found:
+                fresh, deliveries = found
+                parts = {
+                    "contributions": shard_contributions(fresh).select(*CONTRIBUTIONS.fieldNames()),
+                    "rows": fresh.select(*ingest.LINE_KEY.fieldNames()),
+                    "deliveries": deliveries,
+                }
+                tables.append_batch(parts, table)
         finally:
             batch.unpersist()
 
@@ -128,11 +118,9 @@ def totals_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
-    """(corpus, n, year) totals: the sum of every shard's current contribution."""
-    appended = tables.read_appended(spark, table, CONTRIBUTIONS)
-    current = ingest.visible(spark, appended, table).dropDuplicates(
-        ["shard", "loaded_at", "corpus", "n", "year"]
-    )
+    """(corpus, n, year) totals: the sum over every shard's latest delivery."""
+    added = tables.read_appended(spark, table, CONTRIBUTIONS, "contributions")
+    current = shards.of_deliveries(added, ingest.current_deliveries(spark, table))
     return current.groupBy("corpus", "n", "year").agg(
         F.sum("term_frequency").alias("term_frequency"),
         F.sum("document_frequency").alias("document_frequency"),

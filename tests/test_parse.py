@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from termspark.functions.parse import render_line
 from termspark.operators import ngrams as ops
 
-WORDS = "quick brown fox jumps over".split()
-
 
 def parse(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "value string")
@@ -23,15 +21,24 @@ def classify(spark, lines):
     return [r["reason"] for r in ops.classify_lines(df).collect()]
 
 
-@pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
-def test_one_to_five_word_lines(spark, n):
-    term = " ".join(WORDS[:n])
-    (row,) = parse(spark, [f"{term}\t1980,1,1\t1990,2,1"])
-    assert row["term"] == term
-    assert list(row["tokens"]) == WORDS[:n]
-    assert (row["term_frequency"], row["document_frequency"]) == (3, 2)
-    assert [tuple(y) for y in row["years"]] == [(1980, 1, 1), (1990, 2, 1)]
-    assert row["has_tag"] is False
+def test_a_line_becomes_a_row(spark):
+    (row,) = parse(spark, ["salt and ice_NOUN\t1850,12,9\t1851,30,21\t1899,1,1"])
+    assert row.asDict() == {
+        "term": "salt and ice_NOUN",
+        "term_frequency": 43,
+        "document_frequency": 31,
+        "tokens": ["salt", "and", "ice_NOUN"],
+        "has_tag": True,
+        "years": [(1850, 12, 9), (1851, 30, 21), (1899, 1, 1)],
+    }
+
+
+def test_lines_of_any_length(spark):
+    years = "\t1900,1,2" * 30_000
+    good, bad, wrong = f"long{years}", f"long{years}\t1900,1", f"long{years}\t1900,x,1"
+    assert classify(spark, [good, bad, wrong]) == [None, "parts", "integer"]
+    (row,) = parse(spark, [good, bad, wrong])
+    assert (len(row["years"]), row["term_frequency"], row["document_frequency"]) == (30_000, 30_000, 60_000)
 
 
 @pytest.mark.parametrize(

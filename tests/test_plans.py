@@ -55,15 +55,3 @@ def test_numbering_uses_no_single_partition_step(spark):
     numbered.collect()
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan and "Window" not in plan
-
-
-def test_spreading_only_touches_inputs_with_few_partitions(spark, tmp_path):
-    from termspark.sources.storage import spread_small
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 1000).coalesce(1).write.parquet(str(tmp_path / "one"))
-    spark.range(0, 1000).repartition(cores * 2).write.parquet(str(tmp_path / "many"))
-    one = spread_small(spark.read.parquet(str(tmp_path / "one")))
-    many = spread_small(spark.read.parquet(str(tmp_path / "many")))
-    assert one.rdd.getNumPartitions() == cores
-    assert "Exchange" not in plan_of(many)

@@ -1,4 +1,4 @@
-"""Tag detection on tokens: the marker cases of the n-gram format, run as DataFrames."""
+"""Tags on tokens and terms: a token is tagged if it ends with ``_T`` or is exactly ``_T_``."""
 
 from __future__ import annotations
 
@@ -8,73 +8,41 @@ from pyspark.sql import functions as F
 from termspark.functions import tags
 from termspark.operators import ngrams as ops
 
-TAGS = ["NOUN", "VERB", "ADJ", "ADV", "PRON", "DET", "ADP", "NUM", "CONJ", "PRT", "ROOT", "START", "END"]
-
-CASES = (
-    [([f"A_{t}"], True) for t in TAGS]
-    + [([f"_{t}_"], True) for t in TAGS]
-    + [([f"_{t}", "This"], True) for t in TAGS]
-    + [([f"_{t}_", "This"], True) for t in TAGS]
-    + [
-        (["Quick", "brown", "fox"], False),
-        (["NOUN_", "_PROD_", "_PROD"], False),
-        (["1234", "1,200.00"], False),
-        (["!", "_", "-*+%", ";"], False),
-        ([], False),
-        (["A_NOUN_"], False),
-        (["a_noun", "A_X", "A_NOUNS"], False),
-        (["A_NOUN "], False),
-        (["A_NOUN\n"], False),
-        (["New_York_NOUN"], True),
-        (["word_noun"], False),
-    ]
-)
+TAGGED = ["harbour_NOUN", "_ADJ_", "_CONJ", "ice_cream_NOUN", "__VERB", "7_NUM", "été_ADV"]
+PLAIN = ["harbour", "NOUN", "_noun_", "harbour_NOUN_", "harbour_NOUNS", "_ADJ_ECTIVE", "x_FOO", "_", "", "ROOTS_"]
+PLAIN += ["harbour_NOUN\n", "harbour_NOUN\t"]
 
 
-def test_tag_list_is_the_format_list():
-    assert tags.TAGS == TAGS
+def test_every_tag_marks_a_suffix_and_a_marker(spark):
+    tokens = [token for tag in tags.TAGS for token in (f"lantern_{tag}", f"_{tag}_")]
+    df = spark.createDataFrame([(t,) for t in tokens], "t string")
+    assert len(tags.TAGS) == 13 and df.where(tags.is_tagged(F.col("t"))).count() == 26
 
 
-def test_has_tag_cases(spark):
-    df = spark.createDataFrame(CASES, "tokens array<string>, expected boolean")
-    got = df.select("expected", tags.has_tag(F.col("tokens")).alias("got")).collect()
-    assert len(got) == 56 + 7
-    assert [r["got"] for r in got] == [r["expected"] for r in got]
+def test_one_tagged_token_tags_the_row(spark):
+    rows = [(["old", token], True) for token in TAGGED] + [([token, "old"], True) for token in TAGGED]
+    rows += [(["old", token], False) for token in PLAIN] + [(PLAIN, False), ([], False), (None, False)]
+    df = spark.createDataFrame(rows, "tokens array<string>, expected boolean")
+    assert df.where(tags.has_tag(F.col("tokens")) != F.col("expected")).collect() == []
 
 
-def test_term_regex_agrees_with_token_rule(spark):
-    terms = [" ".join(t) for t, _ in CASES if all(" " not in x and "\n" not in x for x in t)]
-    terms += ["a  _NOUN_", " _END_", "_START_ ", "x _VERB_y", "__NOUN_"]
+def test_term_rule_agrees_with_token_rule(spark):
+    terms = [f"{a} {b}" for a in TAGGED + PLAIN for b in ("by", "_DET_", "")]
     df = spark.createDataFrame([(t,) for t in terms], "term string")
-    rows = df.select(
-        tags.term_has_tag(F.col("term")).alias("by_term"),
-        tags.has_tag(F.split("term", " ", -1)).alias("by_tokens"),
-    ).collect()
-    assert all(r["by_term"] == r["by_tokens"] for r in rows)
+    by_tokens = tags.has_tag(F.split("term", " ", -1))
+    assert df.where(tags.term_has_tag(F.col("term")) != by_tokens).collect() == []
 
 
 @pytest.mark.parametrize(
-    "token,tag", [("A_NOUN", "NOUN"), ("_START_", "START"), ("x_END", "END"), ("NOUN_", ""), ("_PROD_", "")]
+    "token,tag", [("tide_VERB", "VERB"), ("_ROOT_", "ROOT"), ("sea_END", "END"), ("VERB_", ""), ("_TIDE_", "")]
 )
 def test_token_tag(spark, token, tag):
     row = spark.createDataFrame([(token,)], "t string").select(tags.token_tag(F.col("t")).alias("tag")).first()
     assert row["tag"] == tag
 
 
-def test_flag_tags_adds_flag_and_keeps_fields(spark):
-    years = [(1980, 1, 1)]
-    rows = [
-        ("A_NOUN", 1, 1, ["A_NOUN"], years, True),
-        ("DO NOT _START_ NOW", 1, 1, ["DO", "NOT", "_START_", "NOW"], years, True),
-        ("COVID19", 1, 1, ["COVID19"], years, False),
-        ("DO NOT START NOW", 1, 1, ["DO", "NOT", "START", "NOW"], years, False),
-    ]
-    schema = (
-        "term string, term_frequency bigint, document_frequency bigint, tokens array<string>, "
-        "years array<struct<year:bigint,term_frequency:bigint,document_frequency:bigint>>, expected boolean"
-    )
-    flagged = ops.flag_tags(spark.createDataFrame(rows, schema)).collect()
-    for r, source in zip(flagged, rows):
-        assert r["has_tag"] == r["expected"]
-        assert (r["term"], r["term_frequency"], r["document_frequency"], list(r["tokens"])) == source[:4]
-        assert [tuple(y) for y in r["years"]] == years
+def test_flagging_keeps_the_other_fields(spark):
+    schema = "term string, tokens array<string>, term_frequency bigint"
+    rows = [("salt _X_ _PRT_", ["salt", "_X_", "_PRT_"], 5), ("salt", ["salt"], 2)]
+    flagged = ops.flag_tags(spark.createDataFrame(rows, schema)).select("term", "tokens", "term_frequency", "has_tag")
+    assert [tuple(r) for r in flagged.collect()] == [(*rows[0], True), (*rows[1], False)]
