@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termspark.functions.text import sanitize
@@ -90,9 +90,3 @@ def collapse_copies(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame, D
     first_ids = first.groupBy("uid").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     keep = StorageLevel.MEMORY_AND_DISK
     return uniques.select("uid", "features").persist(keep), members.persist(keep), first_ids.persist(keep)
-
-
-def euclidean(a: Column, b: Column) -> Column:
-    """Euclidean distance of two equal-length arrays, as a column expression."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))

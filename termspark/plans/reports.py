@@ -27,7 +27,7 @@ from termspark.functions import tags
 from termspark.functions.parse import render_line, year_total
 from termspark.functions.text import sanitize
 from termspark.operators import ngrams as ops
-from termspark.sources import storage, tables
+from termspark.sources import catalog, storage, tables
 
 # The tag rule in DuckDB's regex dialect, for the SQL statements below.
 _TAG_ALT = "|".join(tags.TAGS)
@@ -511,50 +511,33 @@ def bigram_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared untagged word vocabulary and Jaccard index of every two corpora.
 
-    Each term is reduced to a bit mask of the corpora that use it; the
-    masks are counted (at most one row per distinct mask) and every pair's
-    intersection and union are sums over that small histogram. The list of
-    corpora is configuration-sized and is read on the driver; a mask holds
-    up to 63 corpora.
+    Terms are counted by the set of corpora that use them, so pairs are
+    formed once per distinct set and not once per term. The list of corpora
+    is configuration-sized and is read on the driver to name all pairs.
     """
-    words = ngram_rows(spark, tables_dir).where(F.col("n") == 1)
-    corpora = sorted(r["corpus"] for r in words.select("corpus").distinct().collect())
-    if len(corpora) > 63:
-        raise ValueError("corpus_vocabulary_overlap supports at most 63 corpora")
-    index = F.create_map(*[x for i, c in enumerate(corpora) for x in (F.lit(c), F.lit(1 << i))])
-    vocab = _untagged(words).select("term", index[F.col("corpus")].cast("long").alias("bit")).distinct()
-    masks = vocab.groupBy("term").agg(F.bit_or("bit").alias("mask")).groupBy("mask").agg(
-        F.count(F.lit(1)).alias("terms")
-    )
-    aggs = []
-    pairs = [(i, j) for i in range(len(corpora)) for j in range(i + 1, len(corpora))]
-    for i, j in pairs:
-        both = (1 << i) | (1 << j)
-        aggs.append(F.sum(F.when((F.col("mask").bitwiseAND(both)) == both, F.col("terms")).otherwise(0)).alias(f"s{i}_{j}"))
-        aggs.append(F.sum(F.when((F.col("mask").bitwiseAND(both)) != 0, F.col("terms")).otherwise(0)).alias(f"u{i}_{j}"))
-    if not pairs:
-        return spark.createDataFrame([], "corpus_a string, corpus_b string, shared bigint, jaccard double")
-    sums = masks.agg(*aggs)
-    stacked = sums.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(corpora[i]).alias("corpus_a"),
-                        F.lit(corpora[j]).alias("corpus_b"),
-                        F.coalesce(F.col(f"s{i}_{j}"), F.lit(0)).cast("long").alias("shared"),
-                        F.coalesce(F.col(f"u{i}_{j}"), F.lit(0)).cast("long").alias("union"),
-                    )
-                    for i, j in pairs
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    return stacked.select(
-        "corpus_a",
-        "corpus_b",
-        "shared",
-        F.when(F.col("union") == 0, F.lit(0.0)).otherwise(F.col("shared") / F.col("union")).alias("jaccard"),
+    rows = ngram_rows(spark, tables_dir).where(F.col("n") == 1)
+    names = sorted(r["corpus"] for r in rows.select("corpus").distinct().collect())
+    used = _untagged(rows).groupBy("term").agg(F.array_sort(F.collect_set("corpus")).alias("corpora"))
+    sets = storage.stored(used.groupBy("corpora").agg(F.count(F.lit(1)).alias("terms")), "corpora-sets")
+    sizes = sets.select(F.explode("corpora").alias("corpus"), "terms").groupBy("corpus").agg(F.sum("terms").alias("size"))
+    pairs = F.flatten(
+        F.transform(
+            "corpora",
+            lambda a, i: F.transform(
+                F.slice("corpora", i + 2, F.size("corpora")), lambda b: F.struct(a.alias("corpus_a"), b.alias("corpus_b"))
+            ),
+        )
+    )
+    shared = sets.select(F.explode(pairs).alias("p"), "terms").groupBy("p.corpus_a", "p.corpus_b")
+    shared = shared.agg(F.sum("terms").alias("shared"))
+    size = {r["corpus"]: r["size"] for r in sizes.collect()}
+    every = [(a, b, size.get(a, 0) + size.get(b, 0)) for a in names for b in names if a < b]
+    both = F.coalesce("shared", F.lit(0))
+    jaccard = F.when(F.col("sizes") == 0, 0.0).otherwise(both / (F.col("sizes") - both))
+    return (
+        spark.createDataFrame(every, "corpus_a string, corpus_b string, sizes long")
+        .join(shared, ["corpus_a", "corpus_b"], "left")
+        .select("corpus_a", "corpus_b", both.alias("shared"), jaccard.alias("jaccard"))
     )
 
 
@@ -837,3 +820,99 @@ def query_to_table(spark: SparkSession, tables_dir: str, statement: str = TERMS_
     """Run a SQL statement over the stored n-gram and terms tables and store its result."""
     views = {name: storage.load_table(spark, tables_dir, name) for name in ("ngram_rows", "preprocessed_terms")}
     return run_statement(spark, statement, views, storage.table_path(spark, tables_dir, "query_result"))
+
+
+# --- comparing corpora, and following concepts ------------------------------------------
+
+CORPUS_KEYWORDS_SQL = f"""
+WITH f AS (SELECT term, SUM(CASE WHEN corpus = 'eng-gb' THEN term_frequency ELSE 0 END) AS a,
+                  SUM(CASE WHEN corpus = 'eng-us' THEN term_frequency ELSE 0 END) AS b
+           FROM ngram_rows WHERE n = 1 AND corpus IN ('eng-gb', 'eng-us')
+             AND len(list_filter(tokens, lambda t: {TAGGED_SQL})) = 0
+           GROUP BY term),
+e AS (SELECT *, CAST(SUM(a) OVER () AS DOUBLE) AS ta, CAST(SUM(b) OVER () AS DOUBLE) AS tb FROM f)
+SELECT term, CAST(a AS BIGINT) AS frequency_a, CAST(b AS BIGINT) AS frequency_b,
+       2 * (CASE WHEN a = 0 THEN 0 ELSE a * ln(a / (ta * (a + b) / (ta + tb))) END
+          + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (tb * (a + b) / (ta + tb))) END) AS log_likelihood
+FROM e WHERE a + b > 0
+"""
+
+
+def corpus_keywords(
+    spark: SparkSession, tables_dir: str, corpus_a: str = "eng-gb", corpus_b: str = "eng-us"
+) -> DataFrame:
+    """How strongly each untagged word's frequency differs between two corpora, as a log-likelihood ratio."""
+    rows = ngram_rows(spark, tables_dir).where((F.col("n") == 1) & F.col("corpus").isin(corpus_a, corpus_b))
+    count = lambda corpus: F.sum(F.when(F.col("corpus") == corpus, F.col("term_frequency")).otherwise(0))
+    words = _untagged(rows).groupBy("term").agg(count(corpus_a).alias("frequency_a"), count(corpus_b).alias("frequency_b"))
+    words = storage.stored(words, "keyword-counts")
+    total_a, total_b = words.agg(F.sum("frequency_a"), F.sum("frequency_b")).first()
+    a, b = F.col("frequency_a"), F.col("frequency_b")
+
+    def part(own: Column, total: int | None) -> Column:
+        expected = (a + b) * F.lit((total or 0) / max((total_a or 0) + (total_b or 0), 1))
+        return F.when(own == 0, 0.0).otherwise(own * F.ln(own / expected))
+
+    return words.where(a + b > 0).select(
+        "term", "frequency_a", "frequency_b", (2 * (part(a, total_a) + part(b, total_b))).alias("log_likelihood")
+    )
+
+
+CONCEPT_FREQUENCY_SERIES_SQL = """
+WITH g AS (SELECT t.term, m.term AS member
+           FROM (SELECT term_id, UNNEST(hit_id) AS hit FROM neighbor_lists) l
+           JOIN term_dictionary t ON t.id = l.term_id JOIN term_dictionary m ON m.id = l.hit
+           UNION SELECT term, term FROM term_dictionary),
+y AS (SELECT corpus, term, UNNEST(years) AS y FROM ngram_rows)
+SELECT corpus, g.term, y.y.year AS year,
+       CAST(SUM(CASE WHEN y.term = g.term THEN y.y.term_frequency ELSE 0 END) AS BIGINT) AS term_frequency,
+       CAST(SUM(y.y.term_frequency) AS BIGINT) AS group_frequency
+FROM g JOIN y ON y.term = g.member GROUP BY corpus, g.term, y.y.year
+"""
+
+
+def concept_frequency_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly use of every dictionary term together with its neighbours, to follow a concept and not a spelling."""
+    dictionary = storage.load_table(spark, tables_dir, "term_dictionary")
+    lists = storage.load_table(spark, tables_dir, "neighbor_lists")
+    hits = lists.select("term_id", F.explode("hit_id").alias("hit")).distinct()
+    groups = (
+        hits.join(dictionary.select(F.col("id").alias("term_id"), F.col("term").alias("concept")), "term_id")
+        .join(dictionary.select(F.col("id").alias("hit"), "term"), "hit")
+        .select("concept", "term")
+        .unionByName(dictionary.select(F.col("term").alias("concept"), "term"))
+        .distinct()
+    )
+    # Years are summed per term first, so each group joins one row per corpus, member and year.
+    years = (
+        ngram_rows(spark, tables_dir)
+        .select("corpus", "term", F.inline("years"))
+        .groupBy("corpus", "term", "year")
+        .agg(F.sum("term_frequency").alias("f"))
+    )
+    own = F.when(F.col("term") == F.col("concept"), F.col("f")).otherwise(0)
+    return (
+        groups.join(years, "term")
+        .groupBy("corpus", "concept", "year")
+        .agg(F.sum(own).alias("term_frequency"), F.sum("f").alias("group_frequency"))
+        .withColumnRenamed("concept", "term")
+    )
+
+
+def publish_corpus_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each corpus and order as a catalog table such as ``eng_us_1``, and read all of them back.
+
+    All tables are written in one pass, a folder each; the catalog tables
+    then switch to the new folders.
+    """
+    name = F.concat_ws("_", F.regexp_replace("corpus", "-", "_"), "n")
+    columns = ["term", "term_frequency", "document_frequency", "tokens", "has_tag", "years"]
+    rows = ngram_rows(spark, tables_dir).select(name.alias("table_name"), *columns)
+    version = tables.write_table(rows, storage.table_path(spark, tables_dir, "corpus_tables"), ["table_name"])
+    database = f"ngrams_{storage.dataset_key(tables_dir)}"
+    catalog.ensure_database(spark, database)
+    names = sorted(r["table_name"] for r in spark.read.parquet(version).select("table_name").distinct().collect())
+    for table in names:  # one per configured corpus and order
+        catalog.publish_folder(spark, database, table, f"{version}/table_name={table}")
+    published = [spark.table(f"{database}.{t}").select(F.lit(t).alias("table_name"), *columns) for t in names]
+    return ops.union_tables(published or [rows.limit(0)])

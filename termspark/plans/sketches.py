@@ -33,8 +33,10 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_terms(spark: SparkSession, tables_dir: str, lg_k: int = THETA_LG_K) -> DataFrame:
     """Estimated number of distinct terms per corpus and order."""
     rows = storage.load_table(spark, tables_dir, "ngram_rows")
+    # Sketches skip the empty string; with a mark in front it counts like any other term.
+    marked = F.concat(F.lit("="), "term")
     return rows.groupBy("corpus", "n").agg(
-        F.round(F.theta_sketch_estimate(F.theta_sketch_agg("term", lg_k))).cast("long").alias("distinct_terms")
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg(marked, lg_k))).cast("long").alias("distinct_terms")
     )
 
 
@@ -67,8 +69,10 @@ def _misra_gries(counts: pd.Series, m: int) -> pd.Series:
 def _summarize(m: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries: dict[str, pd.Series] = {}
+        totals: dict[str, int] = {}
         for batch in batches:
             for corpus, part in batch.groupby("corpus", sort=False):
+                totals[corpus] = totals.get(corpus, 0) + int(part["weight"].sum())
                 weights = part.groupby("term", sort=False)["weight"].sum()
                 current = summaries.get(corpus)
                 merged = weights if current is None else current.add(weights, fill_value=0)
@@ -76,7 +80,11 @@ def _summarize(m: int):
         for corpus, counters in summaries.items():
             kept = _misra_gries(counters, m)
             yield pd.DataFrame(
-                {"corpus": corpus, "term": kept.index.astype(object), "estimate": kept.to_numpy().astype("int64")}
+                {
+                    "corpus": corpus,
+                    "term": [None, *kept.index],
+                    "estimate": [totals[corpus], *kept.to_numpy().astype("int64")],
+                }
             )
 
     return summarize
@@ -94,13 +102,20 @@ def heavy_hitters(
     term at or above the share is included.
     """
     ship_package(weighted.sparkSession)
-    summaries = weighted.select("corpus", "term", F.col("weight").cast("long")).mapInPandas(
+    # Each task's summary also carries its total weight, as a row without a term: the input is read once.
+    summaries = weighted.where("term IS NOT NULL").select("corpus", "term", F.col("weight").cast("long")).mapInPandas(
         _summarize(counters), "corpus string, term string, estimate long"
     )
     merged = summaries.groupBy("corpus", "term").agg(F.sum("estimate").alias("total"))
-    totals = weighted.groupBy("corpus").agg(F.sum("weight").alias("_corpus_total"))
+    merged = storage.stored(merged, "summaries")
+    totals = merged.where("term IS NULL").select("corpus", F.col("total").alias("_corpus_total"))
     threshold = F.col("_corpus_total") * (report_share - 1.0 / (counters + 1))
-    return merged.join(totals, "corpus").where(F.col("total") >= threshold).select("corpus", "term", "total")
+    return (
+        merged.where("term IS NOT NULL")
+        .join(totals, "corpus")
+        .where(F.col("total") >= threshold)
+        .select("corpus", "term", "total")
+    )
 
 
 def approx_heavy_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

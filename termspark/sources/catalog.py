@@ -1,14 +1,8 @@
-"""Catalog tables and views: create the namespace, check for a table, replace its rows.
-
-These work with any catalog configured for the session (the built-in one,
-a Hive metastore, or a table-format catalog); table names are plain
-identifiers, so corpus codes such as ``eng-us`` are mapped with
-:func:`termspark.sources.shards.table_name` first.
-"""
+"""Catalog tables over stored folders, in any catalog configured for the session."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
@@ -16,19 +10,8 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
-def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Create the catalog table if needed and replace all its rows with ``df``."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-
-
-def create_view(spark: SparkSession, name: str, statement: str) -> DataFrame:
-    """Publish ``statement`` as the view ``name``, replacing an older definition."""
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {statement}")
-    return spark.table(name)
+def publish_folder(spark: SparkSession, database: str, table: str, folder: str) -> None:
+    """Let the catalog table ``database.table`` show the Parquet files in ``folder``, whatever it showed before."""
+    name = f"`{database}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    spark.catalog.createTable(f"{database}.{table}", path=folder, source="parquet")
