@@ -14,6 +14,12 @@ from pyspark.sql import types as T
 from termspark import schemas
 from termspark.functions import parse, tags
 
+NGRAM_FIELDS = schemas.NGRAM.fieldNames()
+#: What a classified line is: a row of the n-gram table, or a malformed line to set aside.
+KIND = "_kind"
+ROWS = "rows"
+QUARANTINED = "quarantine"
+
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``line`` (the value without one trailing CR) and ``reason`` (null if valid)."""
@@ -21,6 +27,48 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn("line", line).withColumn("reason", parse.malformed_reason(F.col("line")))
 
 
+def split_lines(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """One pass over ``lines``: n-gram rows and malformed lines side by side.
+
+    Each line is classified once. Valid lines get the n-gram fields (held
+    to the declared schema), malformed ones keep their source keys, value
+    and reason; ``_kind`` says which. Written with ``_kind`` as the first
+    partition column, one job stores the table and its quarantine
+    together, so the input is read once.
+    """
+    classified = classify_lines(lines, value)
+    valid = F.col("reason").isNull()
+    line_keys = [c for c in ("corpus", "n", "shard", "loaded_at", "line_no") if c in lines.columns and c not in keep]
+    parsed = classified.select(
+        *keep,
+        *line_keys,
+        F.col(value).alias("value"),
+        "reason",
+        F.when(valid, parse.parse_term(F.col("line"))).alias("term"),
+        F.when(valid, parse.parse_years(F.col("line"))).alias("years"),
+    )
+    is_row = F.col("reason").isNull()
+    with_totals = parsed.withColumn(
+        "_totals", F.when(is_row, parse.checked_year_totals(F.col("years"), F.col("term")))
+    )
+    term, years = F.col("term"), F.col("years")
+    split = with_totals.select(
+        *keep,
+        F.when(is_row, F.lit(ROWS)).otherwise(F.lit(QUARANTINED)).alias(KIND),
+        term.alias("term"),
+        F.col("_totals.tf").alias("term_frequency"),
+        F.col("_totals.df").alias("document_frequency"),
+        F.when(is_row, F.split(term, " ", -1)).alias("tokens"),
+        F.when(is_row, tags.term_has_tag(term)).alias("has_tag"),
+        years.alias("years"),
+        *[F.when(~is_row, F.col(c)).alias(c) for c in line_keys],
+        F.when(~is_row, F.col("value")).alias("value"),
+        "reason",
+    )
+    checked = conform_ngrams(split, only=F.col(KIND) == ROWS)
+    return checked.select(*keep, KIND, *NGRAM_FIELDS, *line_keys, "value", "reason")
+
+
 def parse_ngrams(
     lines: DataFrame, keep: list[str] | None = None, value: str = "value", strict: bool = False
 ) -> DataFrame:
@@ -31,14 +79,13 @@ def parse_ngrams(
     them aside), or with ``strict`` fail the job, naming the line.
     """
     keep = keep or []
-    classified = classify_lines(lines, value)
+    split = split_lines(lines, keep, value)
     if strict:
-        refusal = F.raise_error(F.concat(F.lit("malformed shard line ("), F.col("reason"), F.lit("): "), F.col("line")))
-        classified = classified.withColumn("line", F.when(F.col("reason").isNull(), F.col("line")).otherwise(refusal))
-    parsed = classified.where(F.col("reason").isNull() | F.lit(strict)).select(
-        *[F.col(c) for c in keep], *parse.parsed_columns(F.col("line"))
-    )
-    return parsed.select(*[F.col(c) for c in keep], *parse.ngram_columns(F.col("term"), F.col("years")))
+        refusal = F.raise_error(F.concat(F.lit("malformed shard line ("), "reason", F.lit("): "), "value"))
+        split = split.withColumn("term", F.when(F.col(KIND) == ROWS, F.col("term")).otherwise(refusal))
+    else:
+        split = split.where(F.col(KIND) == ROWS)
+    return split.select(*keep, *NGRAM_FIELDS)
 
 
 def malformed_lines(lines: DataFrame, value: str = "value") -> DataFrame:

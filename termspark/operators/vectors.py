@@ -1,7 +1,7 @@
 """Numbered term vectors.
 
-* :func:`term_vectors` gives each distinct original term the vector of its
-  (recomputed) sanitized form.
+* :func:`numbered_vectors` gives each distinct original term an id and the
+  vector of its (recomputed) sanitized form.
 * :func:`assign_ids` numbers rows gaplessly from 0 in a column's order
   without a single-partition window: range partitioning, one local row
   index per partition, and per-partition offsets.
@@ -20,15 +20,6 @@ from termspark.functions.text import sanitize
 from termspark.sources import storage
 
 
-def term_vectors(terms: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """``(term, features)``: distinct terms whose sanitized form has a non-empty embedding."""
-    forms = terms.select("term").distinct().select("term", sanitize(F.col("term")).alias("_form"))
-    vectors = embeddings.where(F.size("embeddings") > 0).select(
-        F.col("preprocessed_term").alias("_form"), F.col("embeddings").cast("array<double>").alias("features")
-    )
-    return forms.join(vectors, "_form").select("term", "features")
-
-
 def assign_ids(df: DataFrame, order_col: str = "term", partitions: int | None = None) -> DataFrame:
     """Add ``id``: the row's 0-based position in ``order_col`` order (values must be distinct).
 
@@ -62,8 +53,16 @@ def assign_ids(df: DataFrame, order_col: str = "term", partitions: int | None =
 
 
 def numbered_vectors(terms: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """``(id, term, features)``, ids 0.. in code-point order of the terms."""
-    return assign_ids(term_vectors(terms, embeddings), "term").select("id", "term", "features")
+    """``(id, term, features)``, ids 0.. in code-point order of the terms.
+
+    Terms are sorted and numbered without their vectors, which are attached afterwards.
+    """
+    vectors = embeddings.where(F.size("embeddings") > 0).select(
+        F.col("preprocessed_term").alias("_form"), F.col("embeddings").cast("array<double>").alias("features")
+    )
+    forms = terms.select("term").distinct().select("term", sanitize(F.col("term")).alias("_form"))
+    numbered = assign_ids(forms.join(vectors.select("_form"), "_form"), "term")
+    return numbered.join(vectors, "_form").select("id", "term", "features")
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:

@@ -165,10 +165,6 @@ def _committed(spark: SparkSession, path: str) -> list[str]:
     return [n for n in _list_names(spark, f"{path}/{COMMITS}") if not n.startswith(".")]
 
 
-def appended_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_committed(spark, path))
-
-
 def append_batch(parts: dict[str, DataFrame], path: str) -> str:
     """Write a new batch of an append-only table, one subfolder per part, and commit all parts at once."""
     spark = next(iter(parts.values())).sparkSession
