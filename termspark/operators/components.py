@@ -20,13 +20,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Add ``m``: the smallest ``v`` among the edges of the same ``u``.
 
-    The minima, one row per node, are stored: Spark then knows their size and
-    sends them to the edges while they are few. Beyond that both sides of the
-    join are plain shuffles, in which adaptive execution splits the partition
-    of a node that holds most of the edges.
+    The minima get a computed key (the same value), so Spark shuffles them for
+    the join on their own instead of reusing the aggregation's partitions. Both
+    sides are then plain shuffles, in which adaptive execution splits the
+    partition of a node that holds most of the edges.
     """
-    smallest = storage.stored(edges.groupBy("u").agg(F.min("v").alias("m")), "smallest")
-    return edges.join(smallest, "u")
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(smallest.select(F.col("u").bitwiseXOR(F.lit(0)).alias("u"), "m"), "u")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
