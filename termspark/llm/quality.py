@@ -23,6 +23,8 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 #: A text needs this many words, and at most this percentage of them in repeated five-word windows.
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
+#: Each line is sampled by this many of its three-word windows, so that an edited line still resembles the original.
+SAMPLES = 4
 
 
 def _lines(chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,6 +70,12 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(len(starts)) - np.repeat(a[filled], (b - a)[filled])
             keys = words.mix(lowered + place.astype(U64) * words._WEIGHTS[0])
             keys = np.add.reduceat(keys, a[filled]) if filled.any() else np.empty(0, U64)
+            line_starts = np.append(a[filled], len(starts))
+            runs, _, begins = words.windows(lowered, line_starts, 3, whole=True)
+            samples = np.empty((len(keys), SAMPLES), np.uint32)
+            for k in range(SAMPLES if len(keys) else 0):
+                samples[:, k] = np.minimum.reduceat(runs * words._WEIGHTS[k], begins[:-1]).astype(np.uint32)
+            samples = words.lists(samples.view(np.int32).ravel(), np.arange(len(keys) + 1) * SAMPLES)
             number = (np.arange(len(begin)) - np.repeat(line_first[:-1], np.diff(line_first)))[filled]
             line_begins = np.concatenate([[0], np.cumsum(n_lines)])
             yield words.batch(
@@ -82,10 +90,65 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "line_keys": words.lists(keys.view(np.int64), line_begins),
                     "line_words": words.lists((b - a)[filled].astype(np.int64), line_begins),
                     "line_numbers": words.lists(number, line_begins),
+                    "line_samples": pa.ListArray.from_arrays(pa.array(line_begins, pa.int32()), samples),
                 },
             )
 
 
+def _boilerplate(measured: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+    """The lines, by host, that enough documents with text of their own carry."""
+    different = measured.select("host", "text_key", "line_keys", "line_samples").dropDuplicates(["host", "text_key"])
+    hosts = different.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
+    enough = lambda n: (F.col(n) > min_documents) & (F.col(n) > min_share * F.col("host_documents"))
+    common = (
+        different.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > min_documents)
+    )
+    common = storage.stored(common.join(F.broadcast(hosts), "host"), "common-lines")
+
+    # Documents with common lines: these lines, and samples of all lines and of the others.
+    lines = different.select("host", "text_key", F.explode(F.arrays_zip("line_keys", "line_samples")).alias("l"))
+    lines = lines.select("host", "text_key", F.col("l.line_keys").alias("line"), F.col("l.line_samples").alias("samples"))
+    is_common = F.col("documents").isNotNull()
+    sharing = (
+        lines.join(common, ["host", "line"], "left")
+        .groupBy("host", "text_key")
+        .agg(
+            F.collect_set(F.when(is_common, F.col("line"))).alias("lines"),
+            F.array_distinct(F.flatten(F.collect_list("samples"))).alias("samples"),
+            F.flatten(F.collect_list(F.when(~is_common, F.col("samples")))).alias("rare"),
+        )
+        .where(F.size("lines") > 0)
+    )
+    sharing = storage.stored(sharing, "sharing")
+    known = (
+        sharing.select("host", F.explode("samples").alias("sample"))
+        .groupBy("host", "sample")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > min_documents)
+    )
+    known = storage.stored(known, "known-samples")
+    own = (
+        sharing.select("host", "text_key", F.explode("rare").alias("sample"))
+        .join(known, ["host", "sample"], "left")
+        .groupBy("host", "text_key")
+        .agg(F.count("n").alias("known"), F.count(F.lit(1)).alias("all"))
+        .where(4 * F.col("known") < F.col("all"))
+        .select("host", "text_key")
+    )
+    return (
+        sharing.join(own, ["host", "text_key"], "left_semi")
+        .select("host", F.explode("lines").alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("different"))
+        .join(common, ["host", "line"])
+        .where(enough("different") & (10 * F.col("different") >= F.col("documents")))
+        .select("host", "line")
+    )
+
+
 def judge(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -102,11 +165,13 @@ def judge(
 
     Boilerplate are the lines that more than ``min_documents`` documents and
     ``min_share`` of a host's documents carry. Copies of a text count once,
-    and documents that also share another line count as one context: a line
-    is boilerplate only if its contexts pass the limits and are at least half
-    of its documents. So the lines of a family of near copies are not. A
-    document is depleted if boilerplate makes up more than ``max_removed`` of
-    its words, or leaves fewer than 10.
+    and only documents with text of their own count: lines that few others
+    have and that aren't edited versions of others' lines. Near copies have
+    none, so the lines of a family of them aren't boilerplate; nor are lines
+    with fewer than a tenth of their documents counted, as a few near copies
+    are always edited beyond recognition. A document is depleted if
+    boilerplate makes up more than ``max_removed`` of its words, or leaves
+    fewer than 10.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``,
@@ -128,29 +193,11 @@ def judge(
     schema = ", ".join(f"{n} {t}" for n, t in measured.drop("text").dtypes) + (
         ", n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
         ", line_keys array<long>, line_words array<long>, line_numbers array<long>"
+        ", line_samples array<array<int>>"
     )
     measured = storage.stored(measured.mapInArrow(_measure, schema), "measured")
 
-    different = measured.select("host", "text_key", "line_keys").dropDuplicates(["host", "text_key"])
-    # The two smallest keys of a document tell its context: the smallest key that is not the line itself.
-    smallest = F.slice(F.array_sort(F.array_distinct("line_keys")), 1, 2)
-    lines = different.withColumn("least", smallest).select(
-        "host", F.explode(F.array_distinct("line_keys")).alias("line"), "least"
-    )
-    context = F.when(F.col("least")[0] == F.col("line"), F.get("least", F.lit(1))).otherwise(F.col("least")[0])
-    counts = (
-        lines.withColumn("context", context)
-        .groupBy("host", "line", "context")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("documents"))
-        .where((F.col("contexts") > min_documents) & (2 * F.col("contexts") >= F.col("documents")))
-    )
-    hosts = different.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    boilerplate = storage.stored(
-        counts.join(hosts, "host").where(F.col("contexts") > min_share * F.col("host_documents")).select("host", "line"),
-        "boilerplate",
-    )
+    boilerplate = storage.stored(_boilerplate(measured, min_documents, min_share), "boilerplate")
     removed = (
         measured.select("row", "host", F.explode(F.arrays_zip("line_keys", "line_words", "line_numbers")).alias("l"))
         .select("row", "host", F.col("l.line_keys").alias("line"), "l.line_words", "l.line_numbers")
