@@ -95,18 +95,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _boilerplate(measured: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+def _boilerplate(measured: DataFrame, min_documents: int) -> DataFrame:
     """The lines, by host, that enough documents with text of their own carry."""
     different = measured.select("host", "text_key", "line_keys", "line_samples").dropDuplicates(["host", "text_key"])
-    hosts = different.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    enough = lambda n: (F.col(n) > min_documents) & (F.col(n) > min_share * F.col("host_documents"))
     common = (
         different.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > min_documents)
     )
-    common = storage.stored(common.join(F.broadcast(hosts), "host"), "common-lines")
+    common = storage.stored(common, "common-lines")
 
     # Documents with common lines: these lines, and samples of all lines and of the others.
     lines = different.select("host", "text_key", F.explode(F.arrays_zip("line_keys", "line_samples")).alias("l"))
@@ -144,7 +142,7 @@ def _boilerplate(measured: DataFrame, min_documents: int, min_share: float) -> D
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("different"))
         .join(common, ["host", "line"])
-        .where(enough("different") & (10 * F.col("different") >= F.col("documents")))
+        .where((F.col("different") > min_documents) & (10 * F.col("different") >= F.col("documents")))
         .select("host", "line")
     )
 
@@ -155,7 +153,6 @@ def judge(
     text_column: str = "text",
     host_column: str = "source",
     min_documents: int = 10,
-    min_share: float = 0.005,
     max_removed: float = 0.8,
 ) -> DataFrame:
     """Measure every document and decide which to keep.
@@ -163,9 +160,9 @@ def judge(
     A document fails the base rules if it has fewer than 10 words, or more
     than 20% of its words in five-word windows that occur twice in it.
 
-    Boilerplate are the lines that more than ``min_documents`` documents and
-    ``min_share`` of a host's documents carry. Copies of a text count once,
-    and only documents with text of their own count: lines that few others
+    Boilerplate are the lines that more than ``min_documents`` documents of a
+    host carry, however large the host. Copies of a text count once, and only
+    documents with text of their own count: lines that few others
     have and that aren't edited versions of others' lines. Near copies have
     none, so the lines of a family of them aren't boilerplate; nor are lines
     with fewer than a tenth of their documents counted, as a few near copies
@@ -197,7 +194,7 @@ def judge(
     )
     measured = storage.stored(measured.mapInArrow(_measure, schema), "measured")
 
-    boilerplate = storage.stored(_boilerplate(measured, min_documents, min_share), "boilerplate")
+    boilerplate = storage.stored(_boilerplate(measured, min_documents), "boilerplate")
     removed = (
         measured.select("row", "host", F.explode(F.arrays_zip("line_keys", "line_words", "line_numbers")).alias("l"))
         .select("row", "host", F.col("l.line_keys").alias("line"), "l.line_words", "l.line_numbers")

@@ -75,6 +75,13 @@ def test_boilerplate_of_several_lines(spark, shared, own):
         assert r.kept == (r.doc_id >= 1000 or (shared, own) == (5, 2))
 
 
+def test_limit_does_not_grow_with_the_host(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(14))
+    rows = [(i, f"read more of this on our pages\n{own(i)}" if i < 11 else own(i), "a", 1, "") for i in range(4000)]
+    result = quality.judge(spark.createDataFrame(rows, SCHEMA)).where("size(removed_lines) > 0").collect()
+    assert sorted(r.doc_id for r in result) == list(range(11))
+
+
 @pytest.mark.parametrize("id_value", [None, 7])
 def test_null_columns_and_empty_table(spark, id_value):
     empty = quality.judge(spark.createDataFrame([], SCHEMA))
