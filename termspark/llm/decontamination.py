@@ -1,19 +1,17 @@
 """Documents that hold benchmark passages, word by word or reworded.
 
-Benchmark items and passages of documents are compared as TF-IDF vectors in
-the space that a randomised SVD finds for each block of items. Passages whose
-weight lies mostly outside the benchmark's vocabulary can't come near any item
-and are skipped at once. The few candidates are settled by the longest common
-subsequence of words, and reworded ones also by the item's answer.
+A document that holds an item misses only so many of its words. So of that
+many and one more of the item's rarest words, at least one is there. These
+words are looked up in every text, and the longest common subsequence of words
+settles each place found. No item that passes this test can be missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,43 +21,10 @@ from termspark.llm import words
 from termspark.llm.frequencies import document_frequencies, numbers
 from termspark.sources import storage
 
-#: Longer items are searched in parts of this many words, so that a passage of a document resembles one of them.
-PART = 48
-#: Parts of items whose vectors share one latent space, its dimensions, and items compared in one scan.
-BLOCK, DIMENSIONS, PER_SCAN = 256, 256, 8192
-#: Passages are two steps of this many words, one step apart.
-STEP = 8
-#: Words at an item's end that count as its answer if no question mark comes before.
-ANSWER = 5
-
-
-@dataclass
-class Block:
-    """The latent space of some parts of items: a vector for each word and for each part, and the parts' items."""
-
-    vectors: np.ndarray
-    parts: np.ndarray
-    items: list[int]
-
-
-def _latent(weights: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Randomised SVD of a block of parts, each given as numbers of its words."""
-
-    def run(parts: pd.DataFrame) -> pd.DataFrame:
-        matrix = np.zeros((len(parts), len(weights)), np.float32)
-        for row, own in enumerate(parts["words"]):
-            np.add.at(matrix[row], own, weights[own])
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        # Random combinations of the parts, sharpened once and made orthogonal, span their main directions.
-        size = min(DIMENSIONS, len(parts))
-        sketch = matrix.T @ np.random.default_rng(3).normal(size=(len(parts), size))
-        basis = np.linalg.qr(matrix.T @ (matrix @ np.linalg.qr(sketch)[0]))[0].astype(np.float32)
-        latent = (matrix @ basis).astype(np.float32)
-        return pd.DataFrame(
-            {"vectors": [basis.tobytes()], "parts": [latent.tobytes()], "items": [parts["item"].tolist()]}
-        )
-
-    return run
+#: Items compared in one scan.
+PER_SCAN = 8192
+#: Words at an item's end that count as its answer if no question mark comes before, and the share of them needed.
+ANSWER, ANSWERED = 5, 0.8
 
 
 def common_words(item: list[int], text: list[int]) -> int:
@@ -75,64 +40,61 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - (row & full).bit_count()
 
 
+def _anchors(own: list[int], answer: int, documents: np.ndarray, overlap: float, reworded: float) -> set[int]:
+    """Words of an item of which every document that holds it has at least one."""
+
+    def rarest(part: list[int], share: float) -> set[int]:
+        missing = len(part) - math.ceil(share * len(part) - 1e-9)
+        return set(sorted(part, key=lambda w: (documents[w], w))[: missing + 1])
+
+    # A reworded item has half of its words and also its answer: either can be looked up.
+    whole = rarest(own, overlap)
+    either = whole | rarest(own[answer:], ANSWERED), whole | rarest(own, reworded)
+    return min(either, key=lambda found: sum(int(documents[w]) for w in found))
+
+
 def _search(
-    known: np.ndarray,
-    weights: np.ndarray,
-    blocks: list[Block],
-    items: list[tuple[object, list[int], int]],
-    likeness: float,
-    overlap: float,
-    reworded: float,
+    known: np.ndarray, documents: np.ndarray, items: list[tuple[object, list[int], int]], overlap: float, reworded: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    outside = float(np.median(weights)) ** 2
-
-    def settle(text: np.ndarray, at: int, item: int) -> tuple[float, int]:
-        """The share of the item's words found around a passage, in order; 0 if it isn't the item."""
+    pairs = sorted((w, i) for i, (_, own, answer) in enumerate(items) for w in _anchors(own, answer, documents, overlap, reworded))
+    anchors, anchored = np.array(pairs, np.int64).T
+    # Items of each word; the last count is for words that no item has, numbered -1.
+    times = np.bincount(anchors, minlength=len(known) + 1)
+    begins = np.cumsum(times) - times
+    contents = [frozenset(own) for _, own, _ in items]
+
+    def settle(region: list[int], item: int) -> float:
+        """The share of the item's words found in a region, in order; 0 if it isn't the item."""
         _, own, answer = items[item]
-        begin = max(at - len(own), 0)
-        region = text[begin : at + 2 * STEP + len(own)].tolist()
+        content = contents[item]
+        region = [w for w in region if w in content]
+        if len(region) < min(overlap, reworded) * len(own):
+            return 0.0
         share = common_words(own, region) / len(own)
-        if share < overlap and (share < reworded or common_words(own[answer:], region) < 0.8 * len(own[answer:])):
-            return 0.0, begin
-        return share, begin
+        if share >= overlap:
+            return share
+        answered = share >= reworded and common_words(own[answer:], region) >= ANSWERED * len(own[answer:])
+        return share if answered else 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             found: dict[tuple[int, int], tuple[float, int]] = {}
             for chunk in words.chunks(rows.column(rows.num_columns - 1), lower=True):
                 starts, ends, first = chunk.words(words.ALPHANUMERIC)
-                if not len(starts):
-                    continue
                 text = numbers(chunk.hashes(starts, ends), known)
-                inside = np.where(text >= 0, weights[text] ** 2, 0)
-                # Sums over steps, then over passages: each step and the next one of the same text.
-                steps = -(-np.diff(first) // STEP)
-                owner = np.repeat(np.arange(len(chunk)), steps)
-                number = np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps)
-                begins = first[owner] + number * STEP
-                total = np.stack([np.add.reduceat(x, begins) for x in (inside, np.where(text >= 0, 0, outside))])
-                total[:, :-1] += np.where(owner[1:] == owner[:-1], total[:, 1:], 0)
-                near = np.flatnonzero(total[0] >= likeness**2 * total.sum(0))
-                if not len(near):
-                    continue
-                at = begins[near]
-                span = np.minimum(at + 2 * STEP, first[owner[near] + 1])
-                place = at[:, None] + np.arange(2 * STEP)
-                word = np.where(place < span[:, None], text[np.minimum(place, len(text) - 1)], -1)
-                size = np.sqrt(total[:, near].sum(0))
-                for block in blocks:
-                    for a in range(0, len(near), 1024):
-                        own = word[a : a + 1024]
-                        weight = np.where(own >= 0, weights[own], 0).astype(np.float32)
-                        latent = np.einsum("pw,pwk->pk", weight, block.vectors[own], optimize=True)
-                        alike = latent @ block.parts.T / size[a : a + 1024, None]
-                        for p, part in zip(*(x.tolist() for x in np.nonzero(alike >= likeness))):
-                            d = int(owner[near[a + p]])
-                            key = chunk.first + d, block.items[part]
-                            if found.get(key, (0.0, 0))[0] < 1:
-                                best = settle(text[first[d] : first[d + 1]], int(at[a + p] - first[d]), key[1])
-                                if best[0] > found.get(key, (0.0, 0))[0]:
-                                    found[key] = best
+                at = np.flatnonzero(times[text])
+                n = times[text[at]]
+                which = anchored[np.arange(n.sum()) + np.repeat(begins[text[at]] - np.cumsum(n) + n, n)]
+                at = np.repeat(at, n)
+                owner = np.searchsorted(first, at, "right") - 1
+                for p, item, d, a, b in zip(*(x.tolist() for x in (at, which, owner, first[owner], first[owner + 1]))):
+                    best = found.get((chunk.first + d, item), (0.0, 0))[0]
+                    if best < 1:
+                        size = len(items[item][1])
+                        begin = max(p - size, a)
+                        share = settle(text[begin : min(p + size, b)].tolist(), item)
+                        if share > best:
+                            found[chunk.first + d, item] = share, begin - a
             places = sorted(found)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -150,7 +112,6 @@ def _search(
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
-    likeness: float = 0.35,
     overlap: float = 0.75,
     reworded: float = 0.5,
     min_words: int = 8,
@@ -187,13 +148,13 @@ def find_benchmark_passages(
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         held.append((row["item_id"], row["text"]))
         if len(held) == PER_SCAN:
-            results, held = results.unionByName(_scan(texts, held, likeness, overlap, reworded, min_words, item_kind)), []
+            results, held = results.unionByName(_scan(texts, held, overlap, reworded, min_words, item_kind)), []
     if held:
-        results = results.unionByName(_scan(texts, held, likeness, overlap, reworded, min_words, item_kind))
+        results = results.unionByName(_scan(texts, held, overlap, reworded, min_words, item_kind))
     return results
 
 
-def _scan(texts: DataFrame, held: list, likeness: float, overlap: float, reworded: float, min_words: int, item_kind) -> DataFrame:
+def _scan(texts: DataFrame, held: list, overlap: float, reworded: float, min_words: int, item_kind) -> DataFrame:
     """Compare all texts with one scan's share of the items."""
     spark = texts.sparkSession
     column = pa.array([text for _, text in held])
@@ -218,19 +179,7 @@ def _scan(texts: DataFrame, held: list, likeness: float, overlap: float, reworde
     if not items:
         return spark.createDataFrame([], schema).join(names, "item").select("doc_id", "text_key", "item_id", "overlap", "near_word")
     documents = document_frequencies(texts.select("text"), known)
-    weights = np.log((documents.max() + 2) / (documents + 1)).astype(np.float32) + 0.1
-    parts = [(k, own[a : a + PART]) for k, (_, own, _) in enumerate(items) for a in range(0, len(own), PART)]
-    rows = [(n // BLOCK, k, part) for n, (k, part) in enumerate(parts)]
-    latent = (
-        spark.createDataFrame(rows, "block long, item long, words array<int>")
-        .groupBy("block")
-        .applyInPandas(_latent(weights), "vectors binary, parts binary, items array<long>")
-    )
-    blocks = []
-    for row in latent.collect():  # one row per block of this scan's parts
-        vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(known), -1)
-        blocks.append(Block(vectors, np.frombuffer(row["parts"], np.float32).reshape(-1, vectors.shape[1]), row["items"]))
-    found = texts.mapInArrow(_search(known, weights, blocks, items, likeness, overlap, reworded), schema)
+    found = texts.mapInArrow(_search(known, documents, items, overlap, reworded), schema)
     return found.join(F.broadcast(names), "item").select("doc_id", "text_key", "item_id", "overlap", "near_word")
 
 
