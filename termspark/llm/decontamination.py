@@ -41,7 +41,10 @@ def common_words(item: list[int], text: list[int]) -> int:
 
 
 def _anchors(own: list[int], answer: int, documents: np.ndarray, overlap: float, reworded: float) -> set[int]:
-    """Words of an item of which every document that holds it has at least one."""
+    """Words of an item of which every document that holds it has at least one.
+
+    With an ``overlap`` of 1 that is the item's rarest word.
+    """
 
     def rarest(part: list[int], share: float) -> set[int]:
         missing = len(part) - math.ceil(share * len(part) - 1e-9)
@@ -54,9 +57,18 @@ def _anchors(own: list[int], answer: int, documents: np.ndarray, overlap: float,
 
 
 def _search(
-    known: np.ndarray, documents: np.ndarray, items: list[tuple[object, list[int], int]], overlap: float, reworded: float
+    known: np.ndarray,
+    documents: np.ndarray,
+    items: list[tuple[object, list[int], int]],
+    overlap: float,
+    reworded: float,
+    min_words: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    pairs = sorted((w, i) for i, (_, own, answer) in enumerate(items) for w in _anchors(own, answer, documents, overlap, reworded))
+    pairs = []
+    for i, (_, own, answer) in enumerate(items):
+        shares = (overlap, reworded) if len(own) >= min_words else (1, 1)
+        pairs += [(w, i) for w in _anchors(own, answer, documents, *shares)]
+    pairs.sort()
     anchors, anchored = np.array(pairs, np.int64).T
     # Items of each word; the last count is for words that no item has, numbered -1.
     times = np.bincount(anchors, minlength=len(known) + 1)
@@ -66,6 +78,8 @@ def _search(
     def settle(region: list[int], item: int) -> float:
         """The share of the item's words found in a region, in order; 0 if it isn't the item."""
         _, own, answer = items[item]
+        if len(own) < min_words:
+            return float(any(region[k : k + len(own)] == own for k in range(len(region) - len(own) + 1)))
         content = contents[item]
         region = [w for w in region if w in content]
         if len(region) < min(overlap, reworded) * len(own):
@@ -131,8 +145,8 @@ def find_benchmark_passages(
     and ``near_word`` (where the compared stretch of the document begins).
 
     Documents with a null or empty text hold nothing. Items with fewer than
-    ``min_words`` words say too little and are left out; equal items are found
-    each. Repeated documents give repeated rows. Other columns are ignored.
+    ``min_words`` words are found only where all of them stand one after
+    another; items without words are left out. Equal items are found each. Repeated documents give repeated rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     session.ship_package(spark)
@@ -171,7 +185,7 @@ def _scan(texts: DataFrame, held: list, overlap: float, reworded: float, min_wor
             questions.append(answer if answer < b - a else max(int(b - a) - ANSWER, 0))
     known = np.unique(np.concatenate(hashes))
     items = [
-        (item_id, numbers(h, known).tolist(), q) for (item_id, _), h, q in zip(held, hashes, questions) if len(h) >= min_words
+        (item_id, numbers(h, known).tolist(), q) for (item_id, _), h, q in zip(held, hashes, questions) if len(h)
     ]
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_key long, item long, overlap double, near_word long"
@@ -179,7 +193,7 @@ def _scan(texts: DataFrame, held: list, overlap: float, reworded: float, min_wor
     if not items:
         return spark.createDataFrame([], schema).join(names, "item").select("doc_id", "text_key", "item_id", "overlap", "near_word")
     documents = document_frequencies(texts.select("text"), known)
-    found = texts.mapInArrow(_search(known, documents, items, overlap, reworded), schema)
+    found = texts.mapInArrow(_search(known, documents, items, overlap, reworded, min_words), schema)
     return found.join(F.broadcast(names), "item").select("doc_id", "text_key", "item_id", "overlap", "near_word")
 
 
