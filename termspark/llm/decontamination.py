@@ -21,8 +21,8 @@ from termspark.llm import words
 from termspark.llm.frequencies import document_frequencies, numbers
 from termspark.sources import storage
 
-#: Items compared in one scan.
-PER_SCAN = 8192
+#: Items compared in one scan, and characters at which a scan takes no more of them.
+PER_SCAN, SCAN_CHARS = 8192, 1 << 24
 #: Words at an item's end that count as its answer if no question mark comes before, and the share of them needed.
 ANSWER, ANSWERED = 5, 0.8
 
@@ -159,10 +159,13 @@ def find_benchmark_passages(
         [], f"doc_id {kind}, text_key long, item_id {item_kind.simpleString()}, overlap double, near_word long"
     )
     held: list[tuple[object, str]] = []
+    chars = 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         held.append((row["item_id"], row["text"]))
-        if len(held) == PER_SCAN:
+        chars += len(row["text"])
+        if len(held) == PER_SCAN or chars >= SCAN_CHARS:
             results, held = results.unionByName(_scan(texts, held, overlap, reworded, min_words, item_kind)), []
+            chars = 0
     if held:
         results = results.unionByName(_scan(texts, held, overlap, reworded, min_words, item_kind))
     return results
