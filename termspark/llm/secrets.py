@@ -67,7 +67,7 @@ def find_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
     owner_column: str = "source",
-    repository_column: str = "doc_id",
+    repository_column: str | None = None,
     max_owners: int = 2,
     max_repositories: int = 20,
 ) -> DataFrame:
@@ -76,7 +76,8 @@ def find_secrets(
     Base spans are assignments to names such as ``password``, access key ids
     and long hexadecimal runs. Any other run of 20 or more letters and digits,
     with at least three of each, is a span of kind ``key`` if at most
-    ``max_owners`` owners and ``max_repositories`` repositories carry it.
+    ``max_owners`` owners carry it and, given a ``repository_column``, at most
+    ``max_repositories`` repositories. Without one the owners alone decide.
 
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``,
     ``n_hex``, ``base_sha256`` (of the base spans), ``spans`` (all spans as
@@ -88,10 +89,14 @@ def find_secrets(
     Repeated rows get equal results. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
+    repository = F.col(repository_column).cast("string") if repository_column else F.lit(None)
+    few = F.col("owners") <= max_owners
+    if repository_column:
+        few &= F.col("repositories") <= max_repositories
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"),
+        F.coalesce(repository, F.lit("")).alias("repository"),
         F.monotonically_increasing_id().alias("row"),
         F.xxhash64(text).alias("text_key"),
         text.alias("text"),
@@ -111,7 +116,7 @@ def find_secrets(
         .agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-        .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+        .where(few)
         .select("value")
     )
     live = (
@@ -151,5 +156,5 @@ def redact(text: Column, found: Column, mark: str = "[REDACTED]") -> Column:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in all documents, with their source as owner and each document as a repository."""
+    """Credentials in all documents, with their source as owner."""
     return find_secrets(storage.load_table(spark, tables_dir, "documents"))

@@ -45,6 +45,15 @@ def test_copied_examples_are_told_from_live_keys(spark):
     assert result[10].spans == f"key:6:{6 + len(live)}" and result[10].n_live == 1
 
 
+def test_key_that_one_owner_repeats(spark):
+    live = "Qm7RtY92LkPz81VbXc04"
+    rows = [(i, f"use {live} in {i}", "s1", 1, str(i)) for i in range(30)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.spans for r in secrets.find_secrets(docs).collect()} == {f"key:4:{4 + len(live)}"}
+    # With repositories given, their limit holds too.
+    assert {r.spans for r in secrets.find_secrets(docs, repository_column="found").collect()} == {""}
+
+
 def test_redaction(spark):
     text = "é token = 0123456789abcdef0123456789abcdef, end AKIAABCDEF123456"
     docs = spark.createDataFrame([(1, text, "s", 1, ""), (2, "nothing here", "s", 1, "")], SCHEMA)
