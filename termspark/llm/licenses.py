@@ -29,6 +29,17 @@ BASE = {
     "all rights reserved": "reserved",
 }
 
+#: Phrases that name one licence and its version, and so are notices by themselves.
+NAMES = [
+    ("apache-2.0", "apache license version 2 0"),
+    ("cc-by-4.0", "commons attribution 4 0"),
+    ("cc-by-nc-4.0", "cc by nc 4 0"),
+    ("cc-by-sa-4.0", "cc by sa 4 0"),
+    ("gpl-2.0", "general public license version 2"),
+    ("gpl-3.0", "general public license version 3"),
+    ("mpl-2.0", "mozilla public license v 2 0"),
+]
+
 #: Label, wording of a usual notice, and the phrase that must stand in it word by word.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
@@ -40,8 +51,11 @@ TEMPLATES = [
     ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "with or without fee"),
     ("mit", "released under the mit license", "mit license"),
+    ("mit", "mit license copyright c", "mit license"),
+    ("mit", "mit license mit copyright c", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    *((label, name, name) for label, name in NAMES),
 ]
 
 

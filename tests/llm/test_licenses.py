@@ -26,6 +26,11 @@ TEXTS = {
     11: ("Licensed under the Apache License, Version 1.1.", ""),
     12: ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc-4.0"),
     13: ("This is now licensed under the GNU General Public License, version 3.", "gpl,gpl-3.0"),
+    14: ("Apache License, Version 2.0", "apache-2.0"),
+    15: ("Terms: Mozilla Public License, v. 2.0", "mpl-2.0"),
+    16: ("GNU General Public License, version 2", "gpl,gpl-2.0"),
+    17: ("MIT License\n\nCopyright (c) 2020 Somebody", "mit"),
+    18: ("The MIT License (MIT)\n\nCopyright (c) 2020 Somebody", "mit"),
 }
 
 
