@@ -27,20 +27,6 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 SAMPLES = 4
 
 
-def _lines(chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the lines of all texts, and each text's first line (one more at the end)."""
-    breaks = np.flatnonzero(chunk.data == 10)
-    first = np.concatenate([[0], np.cumsum(chunk.count(chunk.data == 10) + 1)])
-    starts, ends = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64)
-    inner = np.ones(first[-1], bool)
-    inner[first[:-1]] = False
-    starts[first[:-1]], starts[inner] = chunk.offsets[:-1], breaks + 1
-    inner[:] = True
-    inner[first[1:] - 1] = False
-    ends[first[1:] - 1], ends[inner] = chunk.offsets[1:], breaks
-    return starts, ends, first
-
-
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         for chunk in words.chunks(rows.column(rows.num_columns - 1)):
@@ -57,7 +43,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 repeated[at[times[which] > 1] + k] = 1
             repeated = np.concatenate([[0], np.cumsum(repeated)])
 
-            begin, end, line_first = _lines(chunk)
+            begin, end, line_first = chunk.lines()
             a, b = np.searchsorted(starts, begin), np.searchsorted(starts, end)
             filled = b > a
             line_owner = np.repeat(np.arange(n), np.diff(line_first))[filled]

@@ -87,6 +87,19 @@ class Chunk:
         ends = np.flatnonzero(within & (gap[2:] | cut[1:])) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the lines of all texts, and each text's first line (one more at the end)."""
+        breaks = np.flatnonzero(self.data == 10)
+        first = np.concatenate([[0], np.cumsum(self.count(self.data == 10) + 1)])
+        starts, ends = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64)
+        inner = np.ones(first[-1], bool)
+        inner[first[:-1]] = False
+        starts[first[:-1]], starts[inner] = self.offsets[:-1], breaks + 1
+        inner[:] = True
+        inner[first[1:] - 1] = False
+        ends[first[1:] - 1], ends[inner] = self.offsets[1:], breaks
+        return starts, ends, first
+
     def count(self, flags: np.ndarray) -> np.ndarray:
         """How many of each text's bytes are flagged."""
         return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[self.offsets])
