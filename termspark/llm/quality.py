@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from termspark import session
 from termspark.llm import words
+from termspark.llm.near_duplicates import near_duplicates
 from termspark.llm.words import U64
 from termspark.sources import storage
 
@@ -81,8 +82,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _boilerplate(measured: DataFrame, min_documents: int) -> DataFrame:
-    """The lines, by host, that enough documents with text of their own carry."""
+def _boilerplate(measured: DataFrame, texts: DataFrame, min_documents: int) -> DataFrame:
+    """The lines, by host, that enough different documents carry; a family of near copies is one."""
     different = measured.select("host", "text_key", "line_keys", "line_samples").dropDuplicates(["host", "text_key"])
     common = (
         different.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
@@ -120,11 +121,17 @@ def _boilerplate(measured: DataFrame, min_documents: int) -> DataFrame:
         .groupBy("host", "text_key")
         .agg(F.count("n").alias("known"), F.count(F.lit(1)).alias("all"))
         .where(4 * F.col("known") < F.col("all"))
-        .select("host", "text_key")
+        .select("host", "text_key", F.lit(True).alias("own"))
     )
+    compared = texts.join(sharing.select("text_key").distinct(), "text_key", "left_semi")
+    families = near_duplicates(compared, width=5, percent=80, id_column="text_key")
+    families = families.select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    voice = F.when(F.col("own"), F.col("text_key")).otherwise(F.col("component_id"))
     return (
-        sharing.join(own, ["host", "text_key"], "left_semi")
-        .select("host", F.explode("lines").alias("line"))
+        sharing.join(own, ["host", "text_key"], "left")
+        .join(families, "text_key")
+        .select("host", F.explode("lines").alias("line"), voice.alias("voice"))
+        .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("different"))
         .join(common, ["host", "line"])
@@ -147,12 +154,12 @@ def judge(
     than 20% of its words in five-word windows that occur twice in it.
 
     Boilerplate are the lines that more than ``min_documents`` documents of a
-    host carry, however large the host. Copies of a text count once, and only
-    documents with text of their own count: lines that few others
-    have and that aren't edited versions of others' lines. Near copies have
-    none, so the lines of a family of them aren't boilerplate; nor are lines
-    with fewer than a tenth of their documents counted, as a few near copies
-    are always edited beyond recognition. A document is depleted if
+    host carry, however large the host. Copies of a text count once, and so does
+    a family of near copies (80% of their five-word shingles), but for those
+    with lines of their own: lines that few others have and that aren't edited
+    versions of others' lines. Lines aren't boilerplate if families leave
+    fewer than a tenth of their documents, as a few near copies are always
+    edited beyond recognition. A document is depleted if
     boilerplate makes up more than ``max_removed`` of its words, or leaves
     fewer than 10.
 
@@ -166,21 +173,21 @@ def judge(
     """
     session.ship_package(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    measured = docs.select(
+    texts = docs.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
         F.xxhash64(text).alias("text_key"),
         F.monotonically_increasing_id().alias("row"),
         text.alias("text"),
     )
-    schema = ", ".join(f"{n} {t}" for n, t in measured.drop("text").dtypes) + (
+    schema = ", ".join(f"{n} {t}" for n, t in texts.drop("text").dtypes) + (
         ", n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
         ", line_keys array<long>, line_words array<long>, line_numbers array<long>"
         ", line_samples array<array<int>>"
     )
-    measured = storage.stored(measured.mapInArrow(_measure, schema), "measured")
+    measured = storage.stored(texts.mapInArrow(_measure, schema), "measured")
 
-    boilerplate = storage.stored(_boilerplate(measured, min_documents), "boilerplate")
+    boilerplate = storage.stored(_boilerplate(measured, texts.select("text_key", "text"), min_documents), "boilerplate")
     removed = (
         measured.select("row", "host", F.explode(F.arrays_zip("line_keys", "line_words", "line_numbers")).alias("l"))
         .select("row", "host", F.col("l.line_keys").alias("line"), "l.line_words", "l.line_numbers")

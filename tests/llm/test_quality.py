@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import brute
 import pytest
@@ -75,6 +77,21 @@ def test_boilerplate_of_several_lines(spark, shared, own):
         assert r.kept == (r.doc_id >= 1000 or (shared, own) == (5, 2))
 
 
+def test_documents_made_only_of_shared_lines(spark):
+    rng = random.Random(4)
+    shared = [" ".join(f"s{k}w{i}" for i in range(9)) for k in range(40)]
+    rows = [(i, "\n".join(rng.sample(shared, 12)), "a", 1, "") for i in range(200)]
+    around = ["home news shops", "all prices include tax", "contact us", "terms and privacy", "follow us for more"]
+    for i in range(200):
+        rows.append((1000 + i, "\n".join([*around, f"The page {i} was not found on this server"]), "b", 1, ""))
+    texts = {i: (text.split("\n"), host) for i, text, host, *_ in rows}
+    held = Counter((host, line) for lines, host in texts.values() for line in lines)
+    for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect():
+        lines, host = texts[r.doc_id]
+        assert r.removed_lines == [n for n, line in enumerate(lines) if held[host, line] > 10]
+        assert not r.kept
+
+
 def test_limit_does_not_grow_with_the_host(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(14))
     rows = [(i, f"read more of this on our pages\n{own(i)}" if i < 11 else own(i), "a", 1, "") for i in range(4000)]
