@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import corpus_pipeline as cp
 
 
@@ -39,3 +40,18 @@ def test_stages_and_run(spark, tmp_path):
     assert after[60].n_chars == len(after[60].text)
     packed = cp.run(spark, str(tmp_path)).collect()
     assert {p.doc_id for p in packed} == {*clean, 31, 60}
+
+
+@pytest.mark.parametrize("rows", [12, 0])
+def test_further_columns_and_empty_tables(spark, tmp_path, rows):
+    rng = random.Random(8)
+    some = lambda n: " ".join("".join(rng.choices("bcdfgaeiou", k=6)) for _ in range(n))
+    names = ["source", "_key", "_removed", "_found", "key", "doc", "found", "removed_lines", "row", "host"]
+    docs = [(i, f"{some(40)} password=abcdef123456", *(f"{n}{i}" for n in names)) for i in range(rows)]
+    current = spark.createDataFrame(docs, ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in cp.STAGES[:-1]:
+        current = stage(spark, current, str(tmp_path))
+    expected = {(i, text.replace("password=abcdef123456", "[REDACTED]"), *rest) for i, text, *rest in docs}
+    assert {tuple(r) for r in current.collect()} == expected
+    assert {r.doc_id for r in cp.STAGES[-1][1](spark, current, str(tmp_path)).collect()} == set(range(rows))
