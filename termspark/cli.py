@@ -23,6 +23,7 @@ MODULES = [
     "termspark.plans.embed",
     "termspark.plans.similarity",
     "termspark.plans.neighbor_lists",
+    "termspark.plans.corpora",
     "termspark.plans.reports",
     "termspark.plans.sketches",
     "termspark.streaming.shards",

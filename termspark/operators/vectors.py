@@ -12,8 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspark.functions.text import sanitize
@@ -70,22 +69,28 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("features").agg(F.min("id").alias("uid")).select("uid", "features")
 
 
-def collapse_copies(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def collapse_copies(vectors: DataFrame, k: int, path: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fold identical vectors.
 
     Returns ``uniques (uid, features)`` with ``uid`` the smallest id holding
     that vector, ``members (id, uid)`` for every id, and ``first_ids (uid,
     ids)``: the ``k + 1`` smallest ids of each unique, enough to fill any
-    query's hit list from it. The three are read by several later steps,
-    so they are persisted (and recomputed from lineage if an executor is
-    lost). The smallest ids come from a row-number limit that runs before
-    the shuffle, so a huge group of copies sends only k + 1 ids per task.
+    query's hit list from it. The three are read by several later steps, so
+    they are stored, in the new folder ``path`` or else with the session's
+    intermediate data. The smallest ids come from a row-number limit that runs
+    before the shuffle, so a huge group of copies sends only k + 1 ids per task.
     """
-    uniques = vectors.groupBy("features").agg(F.min("id").alias("uid"))
-    members = vectors.select("id", "features").join(uniques, "features").select("id", "uid")
-    first = members.withColumn("_r", F.row_number().over(Window.partitionBy("uid").orderBy("id"))).where(
-        F.col("_r") <= k + 1
-    )
-    first_ids = first.groupBy("uid").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    keep = StorageLevel.MEMORY_AND_DISK
-    return uniques.select("uid", "features").persist(keep), members.persist(keep), first_ids.persist(keep)
+    spark = vectors.sparkSession
+    path = path or f"{storage.checkpoint_root(spark)}/scratch/copies-{storage.new_token()}"
+    distinct_vectors(vectors).write.parquet(f"{path}/uniques")
+    uniques = spark.read.parquet(f"{path}/uniques")
+    vectors.select("id", "features").join(uniques, "features").select("id", "uid").write.parquet(f"{path}/members")
+    by_id = Window.partitionBy("uid").orderBy("id")
+    first = spark.read.parquet(f"{path}/members").withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= k + 1)
+    first.groupBy("uid").agg(F.array_sort(F.collect_list("id")).alias("ids")).write.parquet(f"{path}/first_ids")
+    return read_copies(spark, path)
+
+
+def read_copies(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three tables that :func:`collapse_copies` stored."""
+    return tuple(spark.read.parquet(f"{path}/{name}") for name in ("uniques", "members", "first_ids"))

@@ -98,6 +98,20 @@ def test_approximate_recall_and_shape(spark):
     assert pairs < 400 * 399
 
 
+def test_work_per_query_does_not_grow_with_the_vectors(spark):
+    rng = np.random.default_rng(12)
+    compared = []
+    for n in (600, 6000):
+        rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(n, 3)))]
+        index = ann.build_index(spark.createDataFrame(rows, "uid long, features array<double>"), cell_rows=8)
+        assert index.groups.shape[0] ** 2 < n / 4
+        found = ann.search(index, k=5, n_probe=12)
+        compared.append(found.pairs_scored / n)
+        got = found.candidates.groupBy("uid").count().collect()
+        assert len(got) == n and min(r["count"] for r in got) >= 5
+    assert compared[1] < 1.5 * compared[0] < 1.5 * 600
+
+
 def test_saved_index_gives_the_same_hits(spark, tmp_path):
     vectors = clustered(9, 120, 4, 0)
     rows = [(i, f"t{i}", [float(x) for x in v]) for i, v in vectors.items()]
