@@ -24,6 +24,7 @@ MODULES = [
     "termspark.plans.similarity",
     "termspark.plans.neighbor_lists",
     "termspark.plans.corpora",
+    "termspark.plans.word_vectors",
     "termspark.plans.reports",
     "termspark.plans.sketches",
     "termspark.streaming.shards",
