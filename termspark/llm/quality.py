@@ -121,15 +121,19 @@ def _boilerplate(measured: DataFrame, texts: DataFrame, min_documents: int) -> D
         .groupBy("host", "text_key")
         .agg(F.count("n").alias("known"), F.count(F.lit(1)).alias("all"))
         .where(4 * F.col("known") < F.col("all"))
-        .select("host", "text_key", F.lit(True).alias("own"))
+        .select("host", "text_key")
     )
-    compared = texts.join(sharing.select("text_key").distinct(), "text_key", "left_semi")
+    own = storage.stored(own, "own-text")
+    # Only documents without lines of their own can be near copies.
+    alike = sharing.join(own, ["host", "text_key"], "left_anti").select("host", "text_key", F.lit(True).alias("alike"))
+    alike = storage.stored(alike, "without-own-text")
+    compared = texts.join(alike.select("text_key").distinct(), "text_key", "left_semi")
     families = near_duplicates(compared, width=5, percent=80, id_column="text_key")
     families = families.select(F.col("doc_id").alias("text_key"), "component_id").distinct()
-    voice = F.when(F.col("own"), F.col("text_key")).otherwise(F.col("component_id"))
+    voice = F.when(F.col("alike"), F.col("component_id")).otherwise(F.col("text_key"))
     return (
-        sharing.join(own, ["host", "text_key"], "left")
-        .join(families, "text_key")
+        sharing.join(alike, ["host", "text_key"], "left")
+        .join(families, "text_key", "left")
         .select("host", F.explode("lines").alias("line"), voice.alias("voice"))
         .distinct()
         .groupBy("host", "line")
