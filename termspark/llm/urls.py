@@ -55,27 +55,79 @@ def tokens_of(url: Column) -> Column:
     )
 
 
+def _token_groups(pages: DataFrame, least: float) -> DataFrame:
+    """``(token, tokens)``: tokens on at least ``least`` bad pages; those on exactly the same pages are one group.
+
+    A group is named by its first token. Pages are told apart by their sets of tokens.
+    """
+    pages_of = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "set")).alias(f"pages{seed}")
+    return (
+        pages.groupBy(F.col("url_tokens").alias("set"))
+        .agg(F.count_if("bad").alias("bad"))
+        .select("set", "bad", F.explode("set").alias("token"))
+        .groupBy("token")
+        .agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("sets"), pages_of(1), pages_of(2))
+        .where(F.col("bad") >= least)
+        .groupBy("bad", "sets", "pages1", "pages2")
+        .agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+        .select(F.col("tokens")[0].alias("token"), "tokens")
+    )
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
-    """``(token, tokens, confidence)``: token combinations that mark bad pages, indexed by their rarest token.
+    """``(token, tokens, confidence)``: token combinations that mark bad pages, indexed by their rarest tokens.
 
     ``labelled`` has a ``url`` and a boolean ``bad``. Support is the share of
-    labelled pages that are bad and hold all the tokens.
+    labelled pages that are bad and hold all the tokens. Tokens that stand on
+    exactly the same pages are mined as one, so a site's shared parameters
+    don't multiply the rules: ``tokens`` is a list of such groups, and a URL
+    fits if it holds a token of each. A rule is left out if a part of it has
+    at least its confidence.
     """
-    pages = labelled.where(F.col("url").isNotNull() & F.col("bad").isNotNull()).select(
-        F.concat(tokens_of(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
+    pages = labelled.where(F.col("url").isNotNull() & F.col("bad").isNotNull())
+    pages = storage.stored(pages.select(tokens_of(F.col("url")).alias("url_tokens"), "bad"), "labelled-urls")
+    n = pages.count()
+    if n == 0:
+        return labelled.sparkSession.createDataFrame([], "token string, tokens array<array<string>>, confidence double")
+    groups = storage.stored(_token_groups(pages, min_support * n), "url-tokens")
+    named = (
+        pages.select("url_tokens")
+        .distinct()
+        .withColumn("token", F.explode("url_tokens"))
+        .join(groups.select("token"), "token")
+        .groupBy("url_tokens")
+        .agg(F.collect_list("token").alias("names"))
     )
-    if pages.isEmpty():
-        return labelled.sparkSession.createDataFrame([], "token string, tokens array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(pages)
+    none = F.array().cast("array<string>")
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(none)
+    items = pages.join(named, "url_tokens", "left").select(F.concat(F.coalesce("names", none), label).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).where(F.col("support") >= min_support)
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    rules = rules.select(F.col("antecedent").alias("names"), "confidence", F.explode("antecedent").alias("token"))
     rarest = (
-        rules.select(F.col("antecedent").alias("tokens"), "confidence", F.explode("antecedent").alias("token"))
-        .join(single, "token")
-        .groupBy("tokens", "confidence")
+        rules.join(single, "token")
+        .groupBy("names", "confidence")
         .agg(F.min(F.struct("freq", "token")).alias("rarest"))
+        .select("names", "confidence", "rarest.token")
+    )
+    rarest = storage.stored(rarest, "mined-rules")
+    part = rarest.select("token", F.col("names").alias("part"), F.col("confidence").alias("part_confidence"))
+    covered = (
+        rarest.select("names", "confidence", F.explode("names").alias("token"))
+        .join(part, "token")
+        .where(F.size("part") < F.size("names"))
+        .where((F.col("part_confidence") >= F.col("confidence")) & (F.size(F.array_except("part", "names")) == 0))
+    )
+    rules = rarest.join(covered.select("names"), "names", "left_anti").withColumnRenamed("token", "rarest")
+    is_rarest = F.col("token") == F.col("rarest")
+    return (
+        rules.withColumn("token", F.explode("names"))
+        .join(groups, "token")
+        .groupBy("names", "rarest", "confidence")
+        .agg(F.collect_list("tokens").alias("tokens"), F.max(F.when(is_rarest, F.col("tokens"))).alias("index"))
+        .select(F.explode("index").alias("token"), "tokens", "confidence")
     )
-    return rarest.select("rarest.token", "tokens", "confidence")
 
 
 def judge(
@@ -103,7 +155,7 @@ def judge(
         .distinct()
         .withColumn("token", F.explode("url_tokens"))
         .join(mined, "token")
-        .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
+        .where(F.forall("tokens", lambda group: F.arrays_overlap(group, "url_tokens")))
         .groupBy("url_tokens")
         .agg(F.max("confidence").alias("confidence"))
     )

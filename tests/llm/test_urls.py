@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 import re
 
 from termspark.llm import urls
@@ -47,6 +49,40 @@ def test_mined_rules(spark):
     assert {r.page_id: r.verdict for r in result.collect()} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def fitting(pages, url, support, confidence):
+    """The highest confidence of all token combinations of a URL that mark bad pages."""
+    best = None
+    for size in range(1, len(url) + 1):
+        for tokens in itertools.combinations(sorted(url), size):
+            labels = [bad for page, bad in pages if set(tokens) <= page]
+            if sum(labels) >= support * len(pages) and sum(labels) >= confidence * len(labels) > 0:
+                best = max(best or 0, sum(labels) / len(labels))
+    return best
+
+
+def test_mined_rules_against_all_combinations(spark):
+    rng = random.Random(3)
+    sets = [frozenset(rng.sample("abcdef", rng.randrange(1, 5))) for _ in range(150)]
+    # Where a is, x and y are too: made-up pages with tokens that only come together.
+    sets = [s | {"x", "y"} if "a" in s else s for s in sets]
+    pages = [(s, rng.random() < (0.9 if {"a", "c"} <= s or "f" in s else 0.3)) for s in sets]
+    link = lambda s: "x:///?" + "&".join(sorted(s))
+    labelled = spark.createDataFrame([(link(s), bad) for s, bad in pages], "url string, bad boolean")
+    tried = [*set(sets), frozenset("xc"), frozenset("yb"), frozenset("zf"), frozenset("z")]
+    rows = spark.createDataFrame([(i, link(s), "", 1) for i, s in enumerate(tried)], SCHEMA)
+    result = urls.judge(rows, urls.mine_rules(labelled, 0.05, 0.6)).collect()
+    assert {r.page_id: r.confidence for r in result} == {i: fitting(pages, s, 0.05, 0.6) for i, s in enumerate(tried)}
+
+
+def test_shared_parameters_give_few_rules(spark):
+    names = "&".join(f"p{chr(97 + k)}=1" for k in range(26)) + "&one=1&two=2&three=3&four=4"
+    pages = [(f"x://shop.org/{i}?{names}", True) for i in range(20)] + [(f"x://blog.org/{i}", False) for i in range(20)]
+    mined = urls.mine_rules(spark.createDataFrame(pages, "url string, bad boolean"))
+    assert mined.select("tokens").distinct().count() <= 3
+    rows = [(1, "x://new.org/?pc=7", "", 1), (2, "x://blog.org/7", "", 1)]
+    assert [r.verdict for r in urls.judge(spark.createDataFrame(rows, SCHEMA), mined).orderBy("page_id").collect()] == ["block", "allow"]
+
+
 def test_pages_of_a_table(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     pages = {r.page_id: r.url for r in spark.read.parquet(f"{tables}/pages.parquet").collect()}
