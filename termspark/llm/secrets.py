@@ -7,7 +7,7 @@ a copied example; one that stays with an owner looks like a live credential.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspark.sources import storage
@@ -23,33 +23,51 @@ KINDS = [
 KEY = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"
 MIXED = r"^(?=(?:[^0-9]*+[0-9]){3})(?=(?:[^A-Za-z]*+[A-Za-z]){3})"
 NAMES = [*(k for k, *_ in KINDS), "key"]
-SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: bigint>>"
+SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: bigint, after: bigint>>"
+#: Characters of a text that are cut out together when it is redacted.
+BLOCK = 4096
 
 
-def _spans(text: Column, kind: int, pattern: str, group: int, least: int, also: str = "") -> Column:
-    """Spans of a pattern's matches whose value is long enough and matches ``also``; positions count characters.
+def _matches(text: Column, kind: int, pattern: str, group: int, least: int, also: str = "") -> Column:
+    """A pattern's matches in order: the gap before each, its length, its value, and if that is long enough and fits ``also``.
 
-    Splitting the text at the matches gives the gaps between them; gaps and
-    matches laid end to end give the positions.
+    Splitting the text at the matches gives the gaps between them.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
+    matches = F.transform(
+        F.when(text.rlike(pattern), found),
+        lambda x: F.struct(
+            F.lit(kind).alias("kind"),
+            F.length(x["gap"]).alias("gap"),
+            F.length(x["match"]).alias("size"),
+            F.xxhash64(x["value"]).alias("value"),
+            ((F.length(x["value"]) >= least) & x["value"].rlike(also)).alias("fits"),
+        ),
+    )
+    return F.coalesce(matches, F.array().cast("array<struct<kind: int, gap: int, size: int, value: bigint, fits: boolean>>"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["gap"])
-        end = begin + F.length(F.coalesce(x["match"], F.lit("")))
-        span = F.struct(
-            begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(x["value"]).alias("value")
-        )
-        fits = F.coalesce((F.length(x["value"]) >= least) & x["value"].rlike(also), F.lit(False))
-        return F.struct(
-            end.alias("at"), F.when(fits, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans")
-        )
 
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+def _spans(matches: DataFrame) -> DataFrame:
+    """Where the fitting matches of each row stand; keys that overlap a base span are left out.
+
+    Gaps and matches laid end to end give the positions. Running sums over
+    sorted rows keep this linear in the matches of a text.
+    """
+    rows = matches.select("row", "owner", "repository", F.posexplode("matches").alias("place", "m")).repartition("row")
+    in_order = Window.partitionBy("row", "m.kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("m.gap") + F.coalesce("m.size", F.lit(0))).over(in_order)
+    spans = rows.withColumn("end", end).where("m.fits")
+    spans = spans.select(
+        "row", "owner", "repository", (F.col("end") - F.col("m.size")).alias("start"), "m.kind", "end", "m.value"
+    )
+    base = F.col("kind") < len(KINDS)
+    reached = F.max(F.when(base, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    following = F.min(F.when(base, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    spans = spans.withColumn("reached", reached).withColumn("following", following)
+    overlaps = (F.col("reached") > F.col("start")) | (F.col("following") < F.col("end"))
+    return spans.where(base | ~F.coalesce(overlaps, F.lit(False))).drop("reached", "following")
 
 
 def _text_of(spans: Column) -> Column:
@@ -101,58 +119,77 @@ def find_secrets(
         F.xxhash64(text).alias("text_key"),
         text.alias("text"),
     )
-    base = [_spans(F.col("text"), i, pattern, group, least) for i, (_, pattern, group, least) in enumerate(KINDS)]
-    keys = _spans(F.col("text"), len(KINDS), KEY, 0, 20, MIXED)
-    found = rows.select(
-        "doc_id", "owner", "repository", "row", "text_key", F.concat(*base).alias("base"), keys.alias("keys")
-    )
-    found = storage.stored(found, "secrets")
-    apart = F.filter("keys", lambda k: ~F.exists("base", lambda b: (b["start"] < k["end"]) & (k["start"] < b["end"])))
-    spans = found.select("row", "owner", "repository", F.explode(F.concat("base", apart)).alias("span"))
+    matches = [_matches(F.col("text"), i, *k[1:]) for i, k in enumerate(KINDS)]
+    matches.append(_matches(F.col("text"), len(KINDS), KEY, 0, 20, MIXED))
+    rows = storage.stored(rows.withColumn("matches", F.concat(*matches)).drop("text"), "secrets")
+    spans = storage.stored(_spans(rows), "spans")
     owners = (
-        spans.groupBy(F.col("span.value").alias("value"), "owner", "repository")
+        spans.groupBy("value", "owner", "repository")
         .agg(F.lit(1))
         .groupBy("value", "owner")
         .agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
         .where(few)
-        .select("value")
+        .select("value", F.lit(True).alias("live"))
     )
-    live = (
-        spans.withColumn("value", F.col("span.value"))
-        .join(owners, "value")
+    earlier = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    count = lambda kind: F.count_if(F.col("kind") == kind)
+    found = (
+        spans.join(owners, "value", "left")
+        .where((F.col("kind") < len(KINDS)) | F.col("live"))
+        .withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("n_live"), F.collect_list("span").alias("live"))
-    )
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")
-    new = F.filter(F.coalesce("live", F.array().cast(SPAN)), lambda s: s["kind"] == len(KINDS))
-    return (
-        found.join(live, "row", "left")
-        .withColumn("found", F.array_sort(F.concat("base", new)))
-        .select(
-            "doc_id",
+        .agg(
             *(count(i).alias(f"n_{name}") for i, (name, *_) in enumerate(KINDS)),
-            F.sha2(_text_of(F.col("base")), 256).alias("base_sha256"),
-            _text_of(F.col("found")).alias("spans"),
-            F.coalesce("n_live", F.lit(0)).alias("n_live"),
-            "text_key",
-            "found",
+            F.count("live").alias("n_live"),
+            F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value", "after"))).alias("found"),
+        )
+    )
+    found = rows.select("doc_id", "row", "text_key").join(found, "row", "left")
+    found = found.withColumn("found", F.coalesce("found", F.array().cast(SPAN)))
+    counts = [F.coalesce(n, F.lit(0)).alias(n) for n in (*(f"n_{name}" for name, *_ in KINDS), "n_live")]
+    return found.select(
+        "doc_id",
+        *counts[:-1],
+        F.sha2(_text_of(F.filter("found", lambda s: s["kind"] < len(KINDS))), 256).alias("base_sha256"),
+        _text_of(F.col("found")).alias("spans"),
+        counts[-1],
+        "text_key",
+        "found",
+    )
+
+
+def _between(blocks: Column, begin: Column, end: Column) -> Column:
+    """The characters from ``begin`` to before ``end`` of a text in blocks, without walking through the others."""
+    first, last = (F.floor(at / BLOCK).cast("int") for at in (begin, end))
+    skipped = (begin % BLOCK + 1).cast("int")
+    block = lambda number: F.coalesce(F.get(blocks, number), F.lit(""))
+    return F.when(first == last, F.substring(block(first), skipped, (end - begin).cast("int"))).otherwise(
+        F.concat(
+            F.substring(block(first), skipped, F.lit(BLOCK)),
+            F.array_join(F.slice(blocks, first + 2, last - first - 1), ""),
+            F.substring(block(last), F.lit(1), (end % BLOCK).cast("int")),
         )
     )
 
 
 def redact(text: Column, found: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with every span of ``found`` replaced by ``mark``; overlapping spans are replaced together."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    """``text`` with every span of ``found`` replaced by ``mark``; overlapping spans are replaced together.
+
+    ``found`` is what ``find_secrets`` returns. The time is linear in the text and its spans.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    parts = F.struct(blocks.alias("blocks"), found.alias("found"), F.length(text).alias("size"))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        out = F.when(s["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+    def replaced(t: Column) -> Column:
+        piece = lambda s: F.concat(_between(t["blocks"], s["after"], s["start"]), F.lit(mark))
+        begin = F.transform(t["found"], lambda s: F.when(s["start"] >= s["after"], piece(s)).otherwise(""))
+        last = F.array_max(F.transform(t["found"], lambda s: s["end"]))
+        return F.concat(F.array_join(begin, ""), _between(t["blocks"], last, t["size"]))
 
-    rest = lambda state: F.concat(state["out"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(found) > 0, F.aggregate(F.array_sort(found), start, step, rest)).otherwise(text)
+    # A one-element array gives the parts a name, so that they are made once and not for every span.
+    return F.when(F.size(found) > 0, F.transform(F.array(parts), replaced)[0]).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import brute
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def test_redaction(spark):
     assert dict(rows.collect()) == {1: "é [REDACTED], end [REDACTED]", 2: "nothing here"}
 
 
+def test_many_matches_in_one_text(spark):
+    # Made-up checksums, two of them side by side with a name, and gaps longer than a block.
+    lines = [f"{hashlib.md5(str(i).encode()).hexdigest()}  é file{i}" for i in range(100_000)]
+    lines[500] = "token=" + lines[500] + " gap" * 5000
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text, "s", 1, "")], SCHEMA)
+    found = secrets.find_secrets(docs)
+    row = found.select("n_hex", "n_assign", F.size("found").alias("n")).first()
+    assert tuple(row) == (100_000, 1, 100_001)
+    spots = found.select("doc_id", F.col("found").alias("spots"))
+    result = docs.join(spots, "doc_id").select(secrets.redact(F.col("text"), F.col("spots"))).first()[0]
+    assert result == re.sub("(token=)?[0-9a-f]{32}", "[REDACTED]", text)
+
+
 def test_documents_of_a_table(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
