@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from termspark.llm import words
 from termspark.llm.words import U64
 
-#: Pieces that a worker remembers before it starts anew.
-MAX_PIECES = 2_000_000
+#: Bytes of pieces that a worker remembers before it starts anew, and bytes of a piece without its ids.
+MAX_BYTES, PIECE_BYTES = 1 << 27, 24
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -28,14 +28,14 @@ def tokenizer_file(folder: str | None, name: str) -> str:
 
 
 class PieceTable:
-    """Token ids by piece hash; grows as pieces are met."""
+    """Token ids by piece hash; grows as pieces are met. Given ``single`` tokens, it counts and keeps no ids."""
 
     def __init__(self, definition: str, single: np.ndarray | None = None) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.single = np.empty(0, U64) if single is None else single
+        self.single, self.keeps_ids = (np.empty(0, U64), True) if single is None else (single, False)
         self._reset()
 
     def _reset(self) -> None:
@@ -46,9 +46,18 @@ class PieceTable:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _keep(self, found: list[list[int]], counts: np.ndarray) -> np.ndarray:
+        """Where the ids of each new piece begin."""
+        flat = np.fromiter((i for f in found for i in f), np.uint32, counts.sum())
+        while self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[self.used : self.used + len(flat)] = flat
+        self.used += len(flat)
+        return self.used - len(flat) + np.cumsum(counts) - counts
+
     def find(self, chunk: words.Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each piece, given as a span of the chunk's bytes, its place in the table."""
-        if len(self.hashes) > MAX_PIECES:
+        if PIECE_BYTES * (len(self.hashes) - len(self.single)) + self.ids.nbytes > MAX_BYTES:
             self._reset()
         names, example, which = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, names)
@@ -60,12 +69,7 @@ class PieceTable:
             spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
             found = self.encode([data[a:b].decode("utf-8", "replace") for a, b in spans])
             counts = np.array([len(f) for f in found])
-            flat = np.fromiter((i for f in found for i in f), np.uint32, counts.sum())
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            self.ids[self.used : self.used + len(flat)] = flat
-            begins = self.used + np.cumsum(counts) - counts
-            self.used += len(flat)
+            begins = self._keep(found, counts) if self.keeps_ids else np.full(len(found), -1)
             self.hashes = np.insert(self.hashes, at[new], names[new])
             self.counts = np.insert(self.counts, at[new], counts)
             self.begins = np.insert(self.begins, at[new], begins)
