@@ -10,6 +10,9 @@
 3. Texts of nodes in groups are read again and compared on full sets, in
    blocks of bounded size. Each block emits at most one link per node, not
    all pairs.
+
+   Bands and groups of more than one block are compared with a few leaders
+   first. Only what the leaders leave open is then compared pair by pair.
 4. Connected components of the confirmed links are the result.
 """
 
@@ -20,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspark import session
@@ -36,6 +39,8 @@ SIGNATURE_BYTES = 128
 COVERED, ATTACHED = 0.75, 0.5
 #: Shingles compared in one block, and nodes of a band compared in one block.
 BLOCK_SHINGLES, BLOCK_NODES = 1 << 17, 1 << 11
+#: Nodes of a large band or group that all its others are compared with first.
+LEADERS = 16
 
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(1, 2**64, HASHES, dtype=U64) | U64(1)
@@ -134,8 +139,30 @@ def _attach(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"u": np.concatenate(u), "v": np.concatenate(v)})
 
 
+def _lead(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tie the nodes of large bands to their leaders, which come first in every block.
+
+    A node that no leader covers is given an edge to itself: it has to be compared with others of its kind.
+    """
+    for frame, begins in whole_groups(frames, ["band", "i", "j"]):
+        nodes, leads = frame["node"].to_numpy(), frame["leads"].to_numpy()
+        signatures = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(-1, SIGNATURE_BYTES)
+        for a, b in zip(begins[:-1], begins[1:]):
+            rest, u, v = np.arange(a, b), [], []
+            for leader in range(a, a + int(leads[a:b].sum())):
+                if leader not in rest:
+                    continue
+                alike = (signatures[rest] == signatures[leader]).mean(1)
+                tied = rest[(alike >= ATTACHED) & (rest != leader)]
+                u.append(np.full(len(tied), nodes[leader]))
+                v.append(nodes[tied])
+                rest = rest[alike < COVERED]
+            u, v = np.concatenate([*u, nodes[rest]]), np.concatenate([*v, nodes[rest]])
+            yield pd.DataFrame({"band": frame["band"].iloc[a], "u": u, "v": v})
+
+
 def _confirm(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Within each block, find the nodes connected by links, comparing whole sets exactly."""
+    """Within each block, find the nodes connected by links of those that lead, comparing whole sets exactly."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, begins in whole_groups(frames, ["group", "i", "j"]):
@@ -150,7 +177,7 @@ def _confirm(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
                 names, items = np.unique(np.concatenate(sets), return_inverse=True)
                 present = np.zeros(len(names), bool)
                 label = np.arange(b - a)
-                for k in range(b - a - 1):
+                for k in range(min(int(frame["leads"].iloc[a:b].sum()), b - a - 1)):
                     own = items[firsts[k] : firsts[k] + sizes[k]]
                     present[own] = True
                     common = np.add.reduceat(present[items[firsts[k] :]], firsts[k:] - firsts[k], dtype=np.int64)
@@ -187,17 +214,106 @@ def _shingles(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _blocks(df: DataFrame, key: str, blocks: str) -> DataFrame:
-    """Deal the nodes of each key over its number of blocks, so that any two of them meet in some pair (i, j)."""
-    own = F.pmod(F.xxhash64("node"), F.col(blocks))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1), lambda b: (b != own) | (F.col(blocks) == 1))
+def _pairs(settled: Column, open_: Column, leads: Column) -> Column:
+    """Pairs of blocks (i, j) in which a node takes part.
+
+    Nodes that lead are dealt over ``open_`` blocks and meet every node of
+    their key; the others, over ``settled`` blocks, meet only those that lead.
+    """
+    place, n = F.xxhash64("node"), settled + open_
+    own = F.when(leads, settled + F.pmod(place, open_)).otherwise(F.pmod(place, F.greatest(settled, F.lit(1))))
+    first = F.when(leads, F.lit(0).cast("long")).otherwise(settled)
+    others = F.filter(F.sequence(first, n - 1), lambda b: (b != own) | (n == 1))
+    return F.transform(others, lambda b: F.struct(F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
+
+
+def _with_leaders(blocks: Column, leads: Column) -> Column:
+    """One block for each node, and all blocks of its key for a leader."""
+    own = F.array(F.pmod(F.xxhash64("node"), blocks))
+    places = F.when(leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own)
+    return F.transform(places, lambda b: F.struct(b.alias("i"), b.alias("j")))
+
+
+def _choose_leaders(df: DataFrame, key: str) -> DataFrame:
+    """Mark a few nodes of each key, whatever their order."""
+    order = Window.partitionBy(key).orderBy(F.xxhash64("node"), "node")
+    chosen = df.select(key, "node").withColumn("n", F.row_number().over(order)).where(F.col("n") <= LEADERS)
+    chosen = chosen.select(key, "node", F.lit(True).alias("leads"))
+    return df.join(chosen, [key, "node"], "left").withColumn("leads", F.coalesce("leads", F.lit(False)))
+
+
+def _dealt(df: DataFrame, key: str) -> DataFrame:
+    """Bring the nodes of each block together, those that lead first."""
     return (
-        df.withColumn("_other", F.explode(others))
-        .withColumn("i", F.least(own, "_other"))
-        .withColumn("j", F.greatest(own, "_other"))
-        .drop("_other", blocks)
+        df.select("*", F.explode("places").alias("place"))
+        .select("*", "place.i", "place.j")
+        .drop("places", "place")
         .repartition(key, "i", "j")
-        .sortWithinPartitions(key, "i", "j", "node")
+        .sortWithinPartitions(key, "i", "j", F.desc("leads"), "node")
+    )
+
+
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Edges between nodes that share a band and resemble each other; linked nodes are always connected by them."""
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = storage.stored(sizes, "bands")
+    blocks = F.ceil(F.col("n") / BLOCK_NODES)
+    signatures = nodes.select("node", "signature")
+    everyone = F.lit(True)
+
+    def attach(shared: DataFrame) -> DataFrame:
+        places = _pairs(F.lit(0).cast("long"), blocks, everyone)
+        shared = shared.select("band", "node", everyone.alias("leads"), places.alias("places")).join(signatures, "node")
+        return _dealt(shared, "band").mapInPandas(_attach, "u long, v long")
+
+    large = sizes.where(F.col("n") > BLOCK_NODES)
+    if large.isEmpty():
+        return attach(banded.join(sizes, "band"))
+    led = _choose_leaders(banded.join(large, "band"), "band")
+    led = led.select("band", "node", "leads", _with_leaders(blocks, F.col("leads")).alias("places"))
+    led = _dealt(led.join(signatures, "node"), "band").mapInPandas(_lead, "band long, u long, v long")
+    led = storage.stored(led, "led")
+    rest = led.where("u = v").select("band", F.col("u").alias("node")).distinct()
+    rest = rest.join(rest.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
+    small = banded.join(sizes.where(F.col("n") <= BLOCK_NODES), "band")
+    return attach(small.unionByName(rest)).unionByName(led.where("u != v").select("u", "v"))
+
+
+def _links(grouped: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges that connect exactly the nodes of each group that links connect."""
+
+    def compare(wanted: DataFrame) -> DataFrame:
+        again = wanted.join(
+            texts.withColumnRenamed("doc_id", "d"),
+            (wanted["text_key"] == texts["text_key"]) & wanted["doc_id"].eqNullSafe(F.col("d")),
+        ).select("node", "group", "leads", "places", "text")
+        places = "array<struct<i: long, j: long>>"
+        sets = again.mapInArrow(_shingles(width), f"node long, group long, leads boolean, places {places}, shingles binary")
+        return _dealt(sets, "group").mapInPandas(_confirm(percent), "u long, v long")
+
+    blocks_of = lambda shingles: F.ceil(F.coalesce(F.sum(shingles), F.lit(0)) / BLOCK_SHINGLES)
+    blocks = storage.stored(grouped.groupBy("group").agg(blocks_of(F.col("n_shingles")).alias("blocks")), "group-blocks")
+    columns = ["node", "group", "doc_id", "text_key", "leads", "places"]
+    together = F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))
+    small = grouped.join(blocks.where("blocks = 1"), "group")
+    small = small.select("*", F.lit(True).alias("leads"), together.alias("places")).select(columns)
+    if blocks.where("blocks > 1").isEmpty():
+        return compare(small)
+
+    large = grouped.join(blocks.where("blocks > 1"), "group")
+    led = _choose_leaders(large, "group").withColumn("places", _with_leaders(F.col("blocks"), F.col("leads")))
+    known = connected_components(compare(led.select(columns)))
+    # The largest component that the leaders found is settled; all other nodes are compared with everyone.
+    large = storage.stored(large.join(known.withColumnRenamed("id", "node"), "node", "left"), "led-groups")
+    found = large.where("component IS NOT NULL").groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    found = found.groupBy("group").agg(F.max(F.struct("n", "component")).alias("found"))
+    large = large.join(found, "group", "left").withColumn("leads", ~F.col("component").eqNullSafe(F.col("found.component")))
+    size = lambda leads: blocks_of(F.when(F.col("leads") == leads, F.col("n_shingles")))
+    sizes = large.groupBy("group").agg(size(False).alias("settled"), size(True).alias("open")).where("open > 0")
+    rest = large.join(sizes, "group").withColumn("places", _pairs(F.col("settled"), F.col("open"), F.col("leads")))
+    return compare(small.unionByName(rest.select(columns))).unionByName(
+        known.select(F.col("component").alias("u"), F.col("id").alias("v"))
     )
 
 
@@ -245,28 +361,11 @@ def near_duplicates(
         ),
         "nodes",
     )
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = (
-        banded.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("band", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks"))
-    )
-    shared = banded.join(shared, "band").join(nodes.select("node", "signature"), "node")
-    candidates = _blocks(shared, "band", "blocks").mapInPandas(_attach, "u long, v long")
-    groups = connected_components(candidates)
-
+    groups = connected_components(_candidates(nodes))
     grouped = groups.select(F.col("id").alias("node"), F.col("component").alias("group")).join(
-        nodes.select("node", "first"), "node"
+        nodes.select("node", "first.*"), "node"
     )
-    blocks = grouped.groupBy("group").agg(F.ceil(F.sum("first.n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    wanted = grouped.join(blocks, "group").select("node", "group", "blocks", "first.doc_id", "first.text_key")
-    again = wanted.join(
-        texts.withColumnRenamed("doc_id", "d"),
-        (wanted["text_key"] == texts["text_key"]) & wanted["doc_id"].eqNullSafe(F.col("d")),
-    ).select("node", "group", "blocks", "text")
-    sets = again.mapInArrow(_shingles(width), "node long, group long, blocks long, shingles binary")
-    links = _blocks(sets, "group", "blocks").mapInPandas(_confirm(percent), "u long, v long")
+    links = _links(grouped, texts, width, percent)
     components = connected_components(links).withColumnRenamed("id", "node")
 
     linked = storage.stored(components.join(nodes.select("node", "smallest"), "node"), "linked")
