@@ -303,18 +303,17 @@ def _links(grouped: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     large = grouped.join(blocks.where("blocks > 1"), "group")
     led = _choose_leaders(large, "group").withColumn("places", _with_leaders(F.col("blocks"), F.col("leads")))
-    known = connected_components(compare(led.select(columns)))
-    # The largest component that the leaders found is settled; all other nodes are compared with everyone.
-    large = storage.stored(large.join(known.withColumnRenamed("id", "node"), "node", "left"), "led-groups")
-    found = large.where("component IS NOT NULL").groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
-    found = found.groupBy("group").agg(F.max(F.struct("n", "component")).alias("found"))
-    large = large.join(found, "group", "left").withColumn("leads", ~F.col("component").eqNullSafe(F.col("found.component")))
+    led = storage.stored(compare(led.select(columns)), "led-links")
+    # The nodes tied to the leader with most of them are settled; all others are compared with everyone.
+    tied = led.select(F.explode(F.array("u", "v")).alias("node"), "u").groupBy("node").agg(F.min("u").alias("leader"))
+    large = storage.stored(large.join(tied, "node", "left"), "led-groups")
+    found = large.where("leader IS NOT NULL").groupBy("group", "leader").agg(F.count(F.lit(1)).alias("n"))
+    found = found.groupBy("group").agg(F.max(F.struct("n", "leader")).alias("found"))
+    large = large.join(found, "group", "left").withColumn("leads", ~F.col("leader").eqNullSafe(F.col("found.leader")))
     size = lambda leads: blocks_of(F.when(F.col("leads") == leads, F.col("n_shingles")))
     sizes = large.groupBy("group").agg(size(False).alias("settled"), size(True).alias("open")).where("open > 0")
     rest = large.join(sizes, "group").withColumn("places", _pairs(F.col("settled"), F.col("open"), F.col("leads")))
-    return compare(small.unionByName(rest.select(columns))).unionByName(
-        known.select(F.col("component").alias("u"), F.col("id").alias("v"))
-    )
+    return compare(small.unionByName(rest.select(columns))).unionByName(led)
 
 
 def near_duplicates(
