@@ -281,29 +281,33 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 
 
 def _links(grouped: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges that connect exactly the nodes of each group that links connect."""
-
-    def compare(wanted: DataFrame) -> DataFrame:
-        again = wanted.join(
-            texts.withColumnRenamed("doc_id", "d"),
-            (wanted["text_key"] == texts["text_key"]) & wanted["doc_id"].eqNullSafe(F.col("d")),
-        ).select("node", "group", "leads", "places", "text")
-        places = "array<struct<i: long, j: long>>"
-        sets = again.mapInArrow(_shingles(width), f"node long, group long, leads boolean, places {places}, shingles binary")
-        return _dealt(sets, "group").mapInPandas(_confirm(percent), "u long, v long")
+    """Edges that connect exactly the nodes of each group that links connect.
 
+    Texts are read and shuffled once, for the sets of all nodes in groups.
+    """
     blocks_of = lambda shingles: F.ceil(F.coalesce(F.sum(shingles), F.lit(0)) / BLOCK_SHINGLES)
-    blocks = storage.stored(grouped.groupBy("group").agg(blocks_of(F.col("n_shingles")).alias("blocks")), "group-blocks")
-    columns = ["node", "group", "doc_id", "text_key", "leads", "places"]
+    blocks = grouped.groupBy("group").agg(blocks_of(F.col("n_shingles")).alias("blocks"))
+    grouped = storage.stored(grouped.join(blocks, "group"), "groups")
+    again = grouped.join(
+        texts.withColumnRenamed("doc_id", "d"),
+        (grouped["text_key"] == texts["text_key"]) & grouped["doc_id"].eqNullSafe(F.col("d")),
+    ).select("node", "group", "blocks", "text")
+    sets = again.mapInArrow(_shingles(width), "node long, group long, blocks long, shingles binary")
+    sets = storage.stored(sets, "sets")
+    columns = ["node", "group", "leads", "places", "shingles"]
+
+    def compare(placed: DataFrame) -> DataFrame:
+        return _dealt(placed.select(columns), "group").mapInPandas(_confirm(percent), "u long, v long")
+
     together = F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))
-    small = grouped.join(blocks.where("blocks = 1"), "group")
-    small = small.select("*", F.lit(True).alias("leads"), together.alias("places")).select(columns)
-    if blocks.where("blocks > 1").isEmpty():
+    small = sets.where("blocks = 1").withColumns({"leads": F.lit(True), "places": together})
+    large = grouped.where("blocks > 1").select("node", "group", "blocks", "n_shingles")
+    if large.isEmpty():
         return compare(small)
 
-    large = grouped.join(blocks.where("blocks > 1"), "group")
+    of_large = sets.where("blocks > 1").select("node", "shingles")
     led = _choose_leaders(large, "group").withColumn("places", _with_leaders(F.col("blocks"), F.col("leads")))
-    led = storage.stored(compare(led.select(columns)), "led-links")
+    led = storage.stored(compare(led.join(of_large, "node")), "led-links")
     # The nodes tied to the leader with most of them are settled; all others are compared with everyone.
     tied = led.select(F.explode(F.array("u", "v")).alias("node"), "u").groupBy("node").agg(F.min("u").alias("leader"))
     large = storage.stored(large.join(tied, "node", "left"), "led-groups")
@@ -313,7 +317,7 @@ def _links(grouped: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     size = lambda leads: blocks_of(F.when(F.col("leads") == leads, F.col("n_shingles")))
     sizes = large.groupBy("group").agg(size(False).alias("settled"), size(True).alias("open")).where("open > 0")
     rest = large.join(sizes, "group").withColumn("places", _pairs(F.col("settled"), F.col("open"), F.col("leads")))
-    return compare(small.unionByName(rest.select(columns))).unionByName(led)
+    return compare(small.select(columns).unionByName(rest.join(of_large, "node").select(columns))).unionByName(led)
 
 
 def near_duplicates(
