@@ -25,6 +25,9 @@ MODULES = [
     "termspark.plans.neighbor_lists",
     "termspark.plans.corpora",
     "termspark.plans.word_vectors",
+    "termspark.plans.language_model",
+    "termspark.plans.spelling",
+    "termspark.plans.text_ngrams",
     "termspark.plans.reports",
     "termspark.plans.sketches",
     "termspark.streaming.shards",
