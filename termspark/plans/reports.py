@@ -105,7 +105,7 @@ WITH e AS (
   WHERE y IS NOT NULL
 ), den AS (SELECT corpus, year, SUM(tf) AS total FROM e GROUP BY corpus, year)
 SELECT e.corpus, e.term, e.year, CAST(SUM(e.tf) AS BIGINT) AS term_frequency,
-       CAST(SUM(e.tf) AS DOUBLE) / CAST(ANY_VALUE(den.total) AS DOUBLE) AS relative_frequency
+       CAST(SUM(e.tf) AS DOUBLE) / NULLIF(CAST(ANY_VALUE(den.total) AS DOUBLE), 0) AS relative_frequency
 FROM e JOIN den USING (corpus, year)
 WHERE e.untagged
 GROUP BY e.corpus, e.term, e.year
@@ -117,7 +117,8 @@ def relative_frequency_series(spark: SparkSession, tables_dir: str) -> DataFrame
 
     One aggregation by (corpus, year, term, untagged) feeds both the
     numerator and the per-year denominator, so the table is scanned and
-    shuffled once; the denominator re-aggregates that smaller result.
+    shuffled once; the denominator re-aggregates that smaller result. In a
+    year without any occurrence the shares are null.
     """
     words = ngram_rows(spark, tables_dir).where(F.col("n") == 1)
     elements = _years(
@@ -141,7 +142,7 @@ def relative_frequency_series(spark: SparkSession, tables_dir: str) -> DataFrame
         "term",
         "year",
         "term_frequency",
-        (F.col("term_frequency").cast("double") / F.col("total").cast("double")).alias("relative_frequency"),
+        F.try_divide(F.col("term_frequency").cast("double"), F.col("total").cast("double")).alias("relative_frequency"),
     )
 
 
@@ -424,13 +425,16 @@ WITH w AS (
     AND regexp_matches(tokens[1], '^(.+)_({"|".join(tags.POS_TAGS + ["ROOT"])})$')),
 g AS (SELECT corpus, word, tag, CAST(SUM(term_frequency) AS BIGINT) AS term_frequency FROM w GROUP BY ALL)
 SELECT corpus, word, tag, term_frequency,
-       CAST(term_frequency AS DOUBLE) / SUM(term_frequency) OVER (PARTITION BY corpus, word) AS share
+       CAST(term_frequency AS DOUBLE) / NULLIF(SUM(term_frequency) OVER (PARTITION BY corpus, word), 0) AS share
 FROM g
 """
 
 
 def pos_tagged_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split tagged words into word and part of speech; each word's frequency by part of speech."""
+    """Split tagged words into word and part of speech; each word's frequency by part of speech.
+
+    A word without any occurrence has no shares: they are null.
+    """
     token = F.get(F.col("tokens"), 0)
     words = ngram_rows(spark, tables_dir).where(
         (F.col("n") == 1) & (F.size("tokens") == 1) & token.rlike(POS_TAGS_REGEX)
@@ -444,7 +448,7 @@ def pos_tagged_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_tag = split.groupBy("corpus", "word", "tag").agg(F.sum("term_frequency").alias("term_frequency"))
     # A word has at most one row per tag, so this window's groups are small.
     word_total = F.sum("term_frequency").over(Window.partitionBy("corpus", "word"))
-    return per_tag.withColumn("share", F.col("term_frequency").cast("double") / word_total.cast("double"))
+    return per_tag.withColumn("share", F.try_divide(F.col("term_frequency").cast("double"), word_total.cast("double")))
 
 
 BIGRAM_COLLOCATIONS_SQL = f"""
