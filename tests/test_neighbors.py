@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from termspark.operators import ann
@@ -112,6 +113,22 @@ def test_work_per_query_does_not_grow_with_the_vectors(spark):
     assert compared[1] < 1.5 * compared[0] < 1.5 * 600
 
 
+def spread_index(spark, n: int, dims: int, cell_rows: int):
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(8).normal(size=(n, dims)))]
+    return ann.build_index(spark.createDataFrame(rows, "uid long, features array<double>"), cell_rows=cell_rows)
+
+
+def test_cells_of_a_group_get_their_neighbours_once(spark, monkeypatch):
+    def count_rows(k):
+        return lambda members, queries: pd.DataFrame({"uid": [len(members)], "nb_uid": [len(queries)], "distance": [0.0]})
+
+    index = spread_index(spark, 3000, 3, 8)
+    near = ann.nearest_cells(index, 16)
+    monkeypatch.setattr(ann, "_score_fn", count_rows)
+    sent = ann._score(index, index.members, near, 5, 4096)[0].toPandas()
+    assert sent["nb_uid"].sum() == 3000 and sent["uid"].sum() < 8 * 3000
+
+
 def test_saved_index_gives_the_same_hits(spark, tmp_path):
     vectors = clustered(9, 120, 4, 0)
     rows = [(i, f"t{i}", [float(x) for x in v]) for i, v in vectors.items()]
