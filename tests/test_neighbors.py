@@ -129,6 +129,16 @@ def test_cells_of_a_group_get_their_neighbours_once(spark, monkeypatch):
     assert sent["nb_uid"].sum() == 3000 and sent["uid"].sum() < 8 * 3000
 
 
+def test_exact_search_sends_a_vector_once_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(ann, "EXACT_ROWS", 700)
+    index = spread_index(spark, 4000, 16, 16)
+    everything = index.cells.selectExpr("cell", "1e9D AS tau")
+    places, sent = ann._exact_blocks(index, everything)
+    blocks = places.selectExpr("max(first + splits) AS n").first()["n"]
+    assert 4000 / 700 <= blocks <= 2 * 4000 / 700 + 1
+    assert {r["count"] for r in sent.groupBy("block").count().collect()} == {blocks}
+
+
 def test_saved_index_gives_the_same_hits(spark, tmp_path):
     vectors = clustered(9, 120, 4, 0)
     rows = [(i, f"t{i}", [float(x) for x in v]) for i, v in vectors.items()]
