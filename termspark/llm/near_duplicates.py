@@ -8,7 +8,8 @@
    that band; connected components of the result are *candidate groups*.
    Every link lies inside one group.
 3. Texts of nodes in groups are read again and compared on full sets, in
-   blocks of bounded size. Each block emits at most one link per node, not
+   blocks of bounded size. A few bits for each node keep other texts from
+   being shuffled. Each block emits at most one link per node, not
    all pairs.
 
    Bands and groups of more than one block are compared with a few leaders
@@ -280,14 +281,36 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return attach(small.unionByName(rest)).unionByName(led.where("u != v").select("u", "v"))
 
 
+def _may_hold(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test that all ``keys`` pass, and at most one in 16 others; it takes two to four bytes for each of them.
+
+    ``keys`` are hashes: their lowest bits are looked up in a bitmap.
+    """
+    size = 1 << max(15, (16 * keys.count() - 1).bit_length())
+    place = F.col(key).bitwiseAND(F.lit(size - 1)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    bitmap = bitmap.ravel()
+
+    @F.pandas_udf("boolean")
+    def known(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy() & (size - 1)
+        return pd.Series((bitmap[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return known
+
+
 def _links(grouped: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges that connect exactly the nodes of each group that links connect.
 
-    Texts are read and shuffled once, for the sets of all nodes in groups.
+    Texts are read once, and those of nodes in groups shuffled, for their sets.
     """
     blocks_of = lambda shingles: F.ceil(F.coalesce(F.sum(shingles), F.lit(0)) / BLOCK_SHINGLES)
     blocks = grouped.groupBy("group").agg(blocks_of(F.col("n_shingles")).alias("blocks"))
     grouped = storage.stored(grouped.join(blocks, "group"), "groups")
+    texts = texts.where(_may_hold(grouped, "text_key")(F.col("text_key")))
     again = grouped.join(
         texts.withColumnRenamed("doc_id", "d"),
         (grouped["text_key"] == texts["text_key"]) & grouped["doc_id"].eqNullSafe(F.col("d")),

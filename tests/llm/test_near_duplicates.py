@@ -88,3 +88,11 @@ def test_odd_rows(spark):
     expected += [(9, 2, 9, True), (0, 0, None, True)]
     assert found == sorted(expected, key=str)
     assert nd.near_duplicates(docs.limit(0), 3, 85).count() == 0
+
+
+def test_bitmap_of_keys_keeps_most_other_texts_back(spark):
+    hashed = spark.range(40_000).selectExpr("id", "xxhash64(id) AS text_key")
+    for n in (0, 1, 4_000):
+        passed = hashed.where(nd._may_hold(hashed.where(f"id < {n}"), "text_key")("text_key"))
+        inside, others = passed.selectExpr(f"count_if(id < {n})", f"count_if(id >= {n})").first()
+        assert inside == n and others <= 40_000 / 12
