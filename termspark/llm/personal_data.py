@@ -10,6 +10,7 @@ and look-alikes that are written into passages of the corpus itself.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -253,9 +254,10 @@ def _scan(detector: Detector) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 counts.append([kinds.count(kind) for kind in KINDS])
                 hashes.append(hashlib.sha256(_joined(base).encode()).hexdigest())
                 joined.append(_joined(spans))
-                found.append([{"start": a, "end": b, "kind": kind} for a, b, kind in spans])
+                after = itertools.accumulate((end for _, end, _ in spans), max, initial=0)
+                found.append([{"start": a, "end": b, "kind": kind, "after": c} for (a, b, kind), c in zip(spans, after)])
             columns = [pa.array([c[i] for c in counts], pa.int64()) for i in range(len(KINDS))]
-            span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
+            span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("after", pa.int64())])
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), *columns, pa.array(hashes, pa.string()), pa.array(joined, pa.string()), pa.array(found, pa.list_(span))],
                 ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans", "found"],
@@ -275,7 +277,8 @@ def find_personal_data(
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``,
     ``n_card`` and ``n_phone`` (spans in usual formats), ``base_sha256`` (of
     these), ``spans`` (all spans as ``kind:start:end``, by start) and ``found``
-    (all spans as an array). Positions count characters, the end exclusive.
+    (all spans as an array, each with the largest end of those before it, as
+    redaction needs it). Positions count characters, the end exclusive.
 
     Null and empty texts have no spans. Repeated rows get equal results. With
     no texts to learn from, the trees learn from the made-up values alone.
@@ -292,7 +295,7 @@ def find_personal_data(
     detector = Detector.learn(sorted(row.passage for row in sample.collect()), precision)
     kind = texts.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    found = "found array<struct<start: bigint, end: bigint, kind: string>>"
+    found = "found array<struct<start: bigint, end: bigint, kind: string, after: bigint>>"
     return texts.mapInArrow(_scan(detector), f"doc_id {kind}, {counts}, base_sha256 string, spans string, {found}")
 
 
