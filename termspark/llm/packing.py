@@ -38,7 +38,7 @@ def _tokenize(definition: str, end: int, width: int) -> Callable[[Iterator[pa.Re
         table, placed = pieces.table(definition), Counter()
         for rows in batches:
             sources = rows.column(1).to_pylist()
-            for chunk in words.chunks(rows.column(rows.num_columns - 1), size=1 << 22):
+            for chunk in words.chunks(rows.column(rows.num_columns - 1), size=1 << 20):
                 starts, ends, first = chunk.words(words.NOT_SPACE)
                 at = table.find(chunk, starts, ends)
                 before = np.concatenate([[0], np.cumsum(table.counts[at])])

@@ -19,6 +19,8 @@ from termspark.llm.words import U64
 
 #: Bytes of pieces that a worker remembers before it starts anew, and bytes of a piece without its ids.
 MAX_BYTES, PIECE_BYTES = 1 << 27, 24
+#: Pieces that the tokenizer merges in one call.
+ENCODED_AT_ONCE = 1 << 12
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -46,6 +48,19 @@ class PieceTable:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merge(self, chunk: words.Chunk, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token counts of new pieces and where their ids begin. The tokenizer's results are large, so few are held at once."""
+        data = memoryview(chunk.data)
+        counts, begins = np.empty(len(starts), np.int64), np.full(len(starts), -1)
+        for at in range(0, len(starts), ENCODED_AT_ONCE):
+            part = slice(at, at + ENCODED_AT_ONCE)
+            spans = zip(starts[part].tolist(), ends[part].tolist())
+            found = self.encode([str(data[a:b], "utf-8", "replace") for a, b in spans])
+            counts[part] = [len(f) for f in found]
+            if self.keeps_ids:
+                begins[part] = self._keep(found, counts[part])
+        return counts, begins
+
     def _keep(self, found: list[list[int]], counts: np.ndarray) -> np.ndarray:
         """Where the ids of each new piece begin."""
         flat = np.fromiter((i for f in found for i in f), np.uint32, counts.sum())
@@ -65,11 +80,7 @@ class PieceTable:
         inside = at < len(self.hashes)
         new[inside] = self.hashes[at[inside]] != names[inside]
         if new.any():
-            data = chunk.data.tobytes()
-            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
-            found = self.encode([data[a:b].decode("utf-8", "replace") for a, b in spans])
-            counts = np.array([len(f) for f in found])
-            begins = self._keep(found, counts) if self.keeps_ids else np.full(len(found), -1)
+            counts, begins = self._merge(chunk, starts[example[new]], ends[example[new]])
             self.hashes = np.insert(self.hashes, at[new], names[new])
             self.counts = np.insert(self.counts, at[new], counts)
             self.begins = np.insert(self.begins, at[new], begins)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from termspark.llm import packing, pieces
+from termspark.llm import packing, pieces, words
 
 SCHEMA = "doc_id long, text string, source string, length int, slice string"
 
@@ -74,3 +76,32 @@ def test_wanted_shares(spark, definition):
 
 def test_empty_table(spark, definition):
     assert packing.pack(spark.createDataFrame([], SCHEMA), definition).count() == 0
+
+
+def test_memory_while_tokenizing(definition):
+    """A large batch is tokenized part by part, so memory doesn't grow with it."""
+    vocabulary = [f"w{i}x" for i in range(10_000)]
+    texts = [" ".join(vocabulary)] * 60
+    columns = {"doc_id": list(range(60)), "source": ["s"] * 60, "task": [0] * 60, "text": texts}
+    batch = pa.RecordBatch.from_pydict(columns)
+    tracemalloc.start()
+    try:
+        counts = [n for part in packing._tokenize(definition, 1, 2)(iter([batch])) for n in part.column("doc_tokens").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts == [len(Tokenizer.from_str(definition).encode(texts[0], add_special_tokens=False).ids) + 1] * 60
+    assert peak < 120 << 20, f"{peak >> 20} MB"
+
+
+def test_tokenizer_calls_are_small(definition, monkeypatch):
+    """New words go to the tokenizer a few thousand at a time, and each keeps its own tokens."""
+    table, asked = pieces.PieceTable(definition), []
+    encode = table.encode
+    monkeypatch.setattr(table, "encode", lambda texts: asked.append(len(texts)) or encode(texts))
+    texts = [f"New{i}é" for i in range(9000)]
+    chunk = next(words.chunks(pa.array(texts)))
+    at = table.find(chunk, chunk.offsets[:-1], chunk.offsets[1:])
+    assert sum(asked) == 9000 and max(asked) <= 5000
+    found = [table.ids[b : b + n].tolist() for b, n in zip(table.begins[at], table.counts[at])]
+    assert found == encode(texts)
